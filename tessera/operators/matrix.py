@@ -59,8 +59,10 @@ class Moments:
         return (r + r.T) / 2
 
 
-def moments(df: DataFrame, cols: Sequence[str], check_missing: bool = True) -> Moments:
-    """Summarise complete rows of ``cols`` in two distributed passes."""
+def moments(df: DataFrame, cols: Sequence[str], check_missing: bool = True,
+            with_correlation: bool = True) -> Moments:
+    """Summarise complete rows of ``cols`` in two distributed passes
+    (one without ``with_correlation``)."""
     cols = list(cols)
     x = [qcol(c).cast("double") for c in cols]
     aggs = [F.count(F.lit(1)).alias("__n")]
@@ -76,7 +78,7 @@ def moments(df: DataFrame, cols: Sequence[str], check_missing: bool = True) -> M
     n = int(row["__n"])
     means = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(len(cols))])
     stds = np.array([row[f"s{i}"] if row[f"s{i}"] is not None else 0.0 for i in range(len(cols))])
-    if n < 2:
+    if n < 2 or not with_correlation:
         return Moments(cols, n, means, stds, np.full((len(cols), len(cols)), np.nan))
     centred = df.select(*[(c - F.lit(float(m))).alias(f"c{i}") for i, (c, m) in enumerate(zip(x, means))])
     vec = VectorAssembler(inputCols=[f"c{i}" for i in range(len(cols))], outputCol="__v").transform(centred)
@@ -88,6 +90,16 @@ def moments(df: DataFrame, cols: Sequence[str], check_missing: bool = True) -> M
     return Moments(cols, n, means, stds, corr)
 
 
+def correlation_table(spark, m: Moments):
+    """The correlation matrix of complete rows as (feature_a, feature_b, r); null for constant columns."""
+    rows = []
+    for i, a in enumerate(m.names):
+        for j, b in enumerate(m.names):
+            r = m.corr[i, j]
+            rows.append((a, b, None if np.isnan(r) else float(1.0 if i == j else r)))
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
+
+
 def variance_inflation(m: Moments, tol: float = RELATIVE_TOLERANCE) -> np.ndarray:
     """Centred VIF per column: the diagonal of the inverse correlation matrix.
 

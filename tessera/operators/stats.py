@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import nan_to_null, qcol, regularized_beta
-from tessera.operators.matrix import moments, variance_inflation
+from tessera.operators.matrix import Moments, moments, variance_inflation
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -64,9 +64,13 @@ def vif(spark: SparkSession, df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     +inf for a column in the span of the others, null for a constant one.
     """
-    m = moments(df, cols)
+    return vif_table(spark, moments(df, cols))
+
+
+def vif_table(spark: SparkSession, m: Moments) -> DataFrame:
+    """(feature, vif) from a complete-row summary."""
     values = variance_inflation(m)
-    rows = [(c, None if v != v else float(v)) for c, v in zip(cols, values)]
+    rows = [(c, None if v != v else float(v)) for c, v in zip(m.names, values)]
     return spark.createDataFrame(rows, "feature string, vif double")
 
 

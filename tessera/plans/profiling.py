@@ -101,7 +101,7 @@ def binary_categoricals(df: DataFrame, categorical) -> list[str]:
 def class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """P(outcome | category) for every categorical with more than two levels."""
     roles = load_roles(spark, data_dir)
-    lab = labelled_enrollments(spark, data_dir).select("label", *roles.categorical).cache()
+    lab = labelled_enrollments(spark, data_dir).select("label", *roles.categorical)
     feats = multilevel_categoricals(lab, roles.categorical)
     return P.class_rates(lab, feats, "label", CLASSES)
 

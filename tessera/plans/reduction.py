@@ -18,7 +18,7 @@ VARIANCE_KEPT = 0.95
 def _fitted(spark: SparkSession, data_dir: str):
     roles = load_roles(spark, data_dir)
     rows = complete_rows(current_enrollments(spark, data_dir), roles.numeric) \
-        .select("id", *roles.numeric).cache()
+        .select("id", *roles.numeric)
     return rows, R.fit_pca(rows, roles.numeric, scale=True)
 
 

@@ -51,7 +51,7 @@ def encoded_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation after target encoding: every class-rate column is
     in the span of its siblings, so its inflation is infinite."""
     roles = load_roles(spark, data_dir)
-    lab = labelled_enrollments(spark, data_dir).select("label", *roles.numeric, *roles.categorical).cache()
+    lab = labelled_enrollments(spark, data_dir).select("label", *roles.numeric, *roles.categorical)
     feats = multilevel_categoricals(lab, roles.categorical)
     enc = FT.fit_target_encoder(lab, feats, "label", CLASSES)
     encoded = enc.transform(lab)
@@ -74,7 +74,7 @@ def binary_flags(df: DataFrame, categorical) -> list[str]:
 def point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each binary flag with the sorted outcome index."""
     roles = load_roles(spark, data_dir)
-    lab = labelled_enrollments(spark, data_dir).select("label", *roles.categorical).cache()
+    lab = labelled_enrollments(spark, data_dir).select("label", *roles.categorical)
     flags = binary_flags(lab, roles.categorical)
     indexed = lab.withColumn("__y", class_index(F.col("label")))
     return ST.point_biserial(indexed, flags, "__y")
@@ -83,7 +83,7 @@ def point_biserial(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """ANOVA F for many-valued features, point-biserial r for two-valued ones, ranked."""
     roles = load_roles(spark, data_dir)
-    lab = labelled_enrollments(spark, data_dir).select("label", *roles.numeric, *roles.categorical).cache()
+    lab = labelled_enrollments(spark, data_dir).select("label", *roles.numeric, *roles.categorical)
     counts = {r.column_name: r.n_distinct
               for r in distinct_counts(lab, list(roles.numeric + roles.categorical)).collect()}
     many = [c for c in roles.numeric if counts.get(c, 0) > BINARY_LEVELS]
