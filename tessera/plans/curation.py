@@ -19,6 +19,7 @@ from tessera.functions import clean_label, nan_to_null
 from tessera.operators.features import sized_join
 from tessera.operators.versions import latest_per_key
 from tessera.plans.common import load_roles
+from tessera.plans.sql_common import CATEGORICAL_FEATURES
 from tessera.sources import FEATURE_COLUMNS, FEATURE_NAMES, materialize, new_location, read_table
 
 # Allowed closed ranges of numeric columns: (column, low, high).
@@ -107,3 +108,32 @@ def curate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = curate(spark, data_dir, "applicants").curated
     present = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in FEATURE_NAMES])
     return cur.select("id", "course", "ingested_at", present.cast("int").alias("n_present"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _violations_sql(table: str) -> str:
+    ranges = "\nUNION ALL\n".join(
+        f"SELECT id, '{c}' AS column_name, {c}::DOUBLE AS value, ingested_at FROM latest "
+        f"WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE) AND ({c} < {lo} OR {c} > {hi})"
+        for c, lo, hi in RANGE_RULES)
+    codes = "\nUNION ALL\n".join(
+        f"SELECT id, '{c}' AS column_name, {c}::DOUBLE AS value, ingested_at FROM latest "
+        f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT code FROM code_labels WHERE field = '{c}')"
+        for c in CATEGORICAL_FEATURES)
+    return f"""latest AS (SELECT * FROM {table}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1),
+bad AS (
+{ranges}
+UNION ALL
+{codes}
+)"""
+
+
+QUARANTINE_ENROLLMENTS_SQL = f"""WITH {_violations_sql('enrollments')}
+SELECT id, column_name, value, ingested_at FROM bad"""
+
+CURATE_APPLICANTS_SQL = f"""WITH {_violations_sql('applicants')}
+SELECT id, course, ingested_at, (""" + " + ".join(
+    f"(CASE WHEN {c} IS NULL OR isnan({c}::DOUBLE) THEN 0 ELSE 1 END)" for c in FEATURE_NAMES) + """)::INTEGER AS n_present
+FROM latest WHERE id NOT IN (SELECT id FROM bad)"""

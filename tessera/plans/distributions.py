@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import distributions as D
 from tessera.operators.profile import to_long
 from tessera.plans.common import current_enrollments, labelled_enrollments, load_roles
+from tessera.plans.sql_common import CURRENT_CTE, NUMERIC_FEATURES, union_per_column
 
 
 def numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,28 @@ def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return fences.join(flagged, "feature").select(
         "feature", "n", "q1", "q3", "lower_fence", "upper_fence", "n_low", "n_high",
         ((F.col("n_low") + F.col("n_high")) / F.col("n")).alias("outlier_share"), "min", "max")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+HISTOGRAM_SQL = f"""WITH {CURRENT_CTE},
+long AS (
+""" + union_per_column(
+    "SELECT '{c}' AS feature, CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM cur",
+    NUMERIC_FEATURES) + """
+),
+vals AS (SELECT * FROM long WHERE v IS NOT NULL),
+st AS (SELECT feature, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+              CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM vals GROUP BY feature),
+w AS (SELECT feature, lo, (hi - lo) / 30 AS width FROM st),
+g AS (SELECT vals.feature, vals.v, w.lo, w.width,
+             least(greatest(floor((vals.v - w.lo) / w.width) + 1, 1), 30)::INTEGER AS guess
+      FROM vals JOIN w USING (feature)),
+b AS (SELECT feature, CASE WHEN guess > 1 AND v < lo + (guess - 1) * width THEN guess - 1
+                          WHEN guess < 30 AND v >= lo + guess * width THEN guess + 1 ELSE guess END AS bin
+      FROM g),
+grid AS (SELECT feature, lo, width, unnest(range(1, 31)) AS bin FROM w)
+SELECT grid.feature, grid.bin::INTEGER AS bin, grid.lo + (grid.bin - 1) * grid.width AS lo,
+       grid.lo + grid.bin * grid.width AS hi, count(b.feature) AS n
+FROM grid LEFT JOIN b ON b.feature = grid.feature AND b.bin = grid.bin
+GROUP BY grid.feature, grid.bin, grid.lo, grid.width"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions import CLASSES, month_start
 from tessera.operators import evaluate as EV
 from tessera.plans.common import truth_by_id
+from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE
 from tessera.sources import read_table
 
 SCORE_COLUMNS = {c: f"score_{c.lower()}" for c in CLASSES}
@@ -113,3 +114,81 @@ def monthly_accuracy(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("predicted") == F.col("truth")).alias("n_correct")) \
         .withColumn("accuracy", F.col("n_correct") / F.col("n"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_SCORED_CTE = f"""{CURRENT_CTE},
+truth AS (SELECT id, {CLEAN_LABEL} AS truth, course FROM cur),
+fc AS (SELECT * FROM outcome_forecasts QUALIFY row_number() OVER (PARTITION BY forecast_id ORDER BY id) = 1),
+scored AS (SELECT fc.*, t.truth, t.course FROM fc JOIN truth t USING (id)
+           WHERE t.truth IS NOT NULL AND fc.predicted IS NOT NULL)"""
+
+FORECAST_ACCURACY_SQL = f"""WITH {_SCORED_CTE}
+SELECT model, count(*) AS n, avg(CASE WHEN predicted = truth THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM scored GROUP BY model"""
+
+FORECAST_ACCURACY_BY_COURSE_SQL = f"""WITH {_SCORED_CTE}
+SELECT model, course, count(*) AS n, count(*) FILTER (WHERE predicted = truth) AS n_correct,
+       count(*) FILTER (WHERE predicted = truth) / count(*) AS accuracy
+FROM scored GROUP BY model, course"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {_SCORED_CTE},
+classes AS (SELECT unnest(['Dropout', 'Enrolled', 'Graduate']) AS c),
+kept AS (SELECT * FROM scored WHERE truth IN ('Dropout', 'Enrolled', 'Graduate')
+                               AND predicted IN ('Dropout', 'Enrolled', 'Graduate'))
+SELECT m.model, a.c AS actual, p.c AS predicted, count(k.model) AS n
+FROM (SELECT DISTINCT model FROM kept) m, classes a, classes p
+LEFT JOIN kept k ON k.model = m.model AND k.truth = a.c AND k.predicted = p.c
+GROUP BY m.model, a.c, p.c"""
+
+ROC_AUC_SQL = f"""WITH {CURRENT_CTE},
+truth AS (SELECT id, {CLEAN_LABEL} AS truth FROM cur),
+fc AS (SELECT * FROM outcome_forecasts QUALIFY row_number() OVER (PARTITION BY forecast_id ORDER BY id) = 1),
+rows AS (SELECT fc.*, t.truth FROM fc JOIN truth t USING (id) WHERE t.truth IS NOT NULL),
+long AS (
+  SELECT model, 'Dropout' AS class, score_dropout AS score, truth = 'Dropout' AS pos FROM rows
+  UNION ALL SELECT model, 'Enrolled', score_enrolled, truth = 'Enrolled' FROM rows
+  UNION ALL SELECT model, 'Graduate', score_graduate, truth = 'Graduate' FROM rows
+),
+per AS (
+  SELECT model, class, score, count(*) FILTER (WHERE pos AND score IS NOT NULL) AS p,
+         count(*) FILTER (WHERE NOT pos AND score IS NOT NULL) AS q
+  FROM long GROUP BY model, class, score
+),
+cum AS (
+  SELECT *, sum(p) OVER (PARTITION BY model, class ORDER BY score DESC NULLS LAST
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - p AS above
+  FROM per
+)
+SELECT model, class, sum(p)::BIGINT AS n_pos, sum(q)::BIGINT AS n_neg,
+       CASE WHEN sum(p) > 0 AND sum(q) > 0
+            THEN sum(CASE WHEN score IS NOT NULL THEN q * (2 * above + p) ELSE 0 END) / (2.0 * sum(p) * sum(q)) END AS auc
+FROM cum GROUP BY model, class"""
+
+COMPARE_MODELS_SQL = f"""WITH {_SCORED_CTE},
+latest AS (SELECT * FROM scored
+           QUALIFY row_number() OVER (PARTITION BY model, id ORDER BY scored_at DESC, forecast_id DESC) = 1),
+common AS (SELECT id FROM latest GROUP BY id
+           HAVING count(*) = (SELECT count(DISTINCT model) FROM scored)),
+acc AS (SELECT model, count(*) AS n, avg(CASE WHEN predicted = truth THEN 1.0 ELSE 0.0 END) AS accuracy
+        FROM latest WHERE id IN (SELECT id FROM common) GROUP BY model)
+SELECT model, n, accuracy, row_number() OVER (ORDER BY accuracy DESC, model)::INTEGER AS rank FROM acc"""
+
+FORECAST_COVERAGE_SQL = f"""WITH {CURRENT_CTE},
+truth AS (SELECT id, {CLEAN_LABEL} AS truth FROM cur),
+fc AS (SELECT * FROM outcome_forecasts QUALIFY row_number() OVER (PARTITION BY forecast_id ORDER BY id) = 1),
+raw AS (SELECT model, count(*) AS n_rows FROM outcome_forecasts GROUP BY model),
+j AS (SELECT fc.*, t.truth, t.id IS NOT NULL AS known FROM fc LEFT JOIN truth t USING (id)),
+s AS (
+  SELECT model, count(*) AS n_unique, count(*) FILTER (WHERE NOT known) AS n_unknown_id,
+         count(*) FILTER (WHERE known AND truth IS NULL) AS n_no_label,
+         count(*) FILTER (WHERE predicted IS NULL) AS n_null_predicted,
+         count(*) FILTER (WHERE score_dropout IS NULL OR score_enrolled IS NULL OR score_graduate IS NULL)
+           AS n_null_scores,
+         count(DISTINCT id) FILTER (WHERE truth IS NOT NULL) AS n_students
+  FROM j GROUP BY model
+)
+SELECT model, n_rows, n_rows - n_unique AS n_copies, n_unknown_id, n_no_label, n_null_predicted,
+       n_null_scores, n_students
+FROM raw JOIN s USING (model)"""

@@ -18,7 +18,15 @@ from tessera.plans.common import (
     load_roles,
     with_label,
 )
-from tessera.sources import INTAKE_TABLES, read_stored, read_table
+from tessera.plans.sql_common import (
+    CATEGORICAL_FEATURES,
+    CLEAN_LABEL,
+    CURRENT_CTE,
+    LABELLED_CTE,
+    NUMERIC_FEATURES,
+    union_per_column,
+)
+from tessera.sources import ENROLLMENTS_SCHEMA, INTAKE_TABLES, read_stored, read_table
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -186,3 +194,107 @@ __all__ = [
     "dropout_rate_by_course", "head", "missing_counts", "order_categories", "profile_intake",
     "select_numeric", "table_shape", "value_counts",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def _missing_expr(field) -> str:
+    if field.dataType.simpleString() == "double":
+        return f"count(*) FILTER (WHERE {field.name} IS NULL OR isnan({field.name}))"
+    return f"count(*) FILTER (WHERE {field.name} IS NULL)"
+
+
+TABLE_SHAPE_SQL = union_per_column(
+    "SELECT '{c}' AS table_name, (SELECT count(*) FROM {c}) AS n_rows, "
+    "(SELECT count(*) FROM information_schema.columns WHERE table_name = '{c}')::INTEGER AS n_columns", INTAKE_TABLES)
+
+MISSING_COUNTS_SQL = "WITH " + CURRENT_CTE + ",\nm AS (SELECT " + ", ".join(
+    f"{_missing_expr(f)} AS {f.name}" for f in ENROLLMENTS_SCHEMA.fields) + " FROM cur),\nper AS (\n" + union_per_column(
+    "SELECT '{c}' AS column_name, {c} AS n_missing FROM m", [f.name for f in ENROLLMENTS_SCHEMA.fields]) + \
+    "\n)\nSELECT column_name, n_missing, sum(n_missing) OVER () AS total_missing FROM per"
+
+VALUE_COUNTS_SQL = f"""WITH {CURRENT_CTE}
+SELECT course, count(*) AS n, row_number() OVER (ORDER BY count(*) DESC, course)::INTEGER AS rank
+FROM cur WHERE course IS NOT NULL GROUP BY course"""
+
+CROSSTAB_SQL = f"""WITH {CURRENT_CTE},
+kept AS (SELECT {CLEAN_LABEL} AS target, debtor FROM cur),
+k AS (SELECT * FROM kept WHERE target IS NOT NULL AND debtor IS NOT NULL)
+SELECT t.target, d.debtor, count(k.target) AS n
+FROM (SELECT DISTINCT target FROM k) t, (SELECT DISTINCT debtor FROM k) d
+LEFT JOIN k ON k.target = t.target AND k.debtor = d.debtor
+GROUP BY t.target, d.debtor"""
+
+CROSSTAB_NORMALIZED_SQL = f"""WITH {CURRENT_CTE},
+kept AS (SELECT {CLEAN_LABEL} AS target, scholarship_holder FROM cur),
+k AS (SELECT * FROM kept WHERE target IS NOT NULL AND scholarship_holder IS NOT NULL),
+grid AS (
+  SELECT t.target, s.scholarship_holder, count(k.target) AS n
+  FROM (SELECT DISTINCT target FROM k) t, (SELECT DISTINCT scholarship_holder FROM k) s
+  LEFT JOIN k ON k.target = t.target AND k.scholarship_holder = s.scholarship_holder
+  GROUP BY t.target, s.scholarship_holder
+)
+SELECT target, scholarship_holder, n, n / sum(n) OVER (PARTITION BY target) AS share FROM grid"""
+
+DESCRIBE_SQL = f"""WITH {CURRENT_CTE}
+""" + union_per_column(
+    "SELECT '{c}' AS feature, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+    "quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max "
+    "FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM cur)", NUMERIC_FEATURES)
+
+HEAD_SQL = f"""WITH {CURRENT_CTE}
+SELECT id, course, target, ingested_at FROM cur ORDER BY id LIMIT 5"""
+
+DROPOUT_RATE_BY_COURSE_SQL = f"""WITH {LABELLED_CTE}
+SELECT l.course, c.label AS course_label, count(*) AS n,
+       avg(CASE WHEN l.label = 'Dropout' THEN 1.0 ELSE 0.0 END) AS dropout_rate,
+       avg(CASE WHEN l.label = 'Enrolled' THEN 1.0 ELSE 0.0 END) AS enrolled_rate,
+       avg(CASE WHEN l.label = 'Graduate' THEN 1.0 ELSE 0.0 END) AS graduate_rate
+FROM lab l LEFT JOIN code_labels c ON c.field = 'course' AND c.code = l.course
+WHERE l.course IS NOT NULL
+GROUP BY l.course, c.label"""
+
+ORDER_CATEGORIES_SQL = f"""WITH {CURRENT_CTE}
+SELECT id, target,
+       CASE WHEN target IN ('Dropout', 'Enrolled', 'Graduate') THEN target END AS level,
+       CASE target WHEN 'Dropout' THEN 1 WHEN 'Enrolled' THEN 2 WHEN 'Graduate' THEN 3 END AS level_position
+FROM cur"""
+
+DECODE_CATEGORIES_SQL = f"""WITH {CURRENT_CTE}
+SELECT cur.id, cur.marital_status, m.label AS marital_label, cur.gender, g.label AS gender_label
+FROM cur
+LEFT JOIN code_labels m ON m.field = 'marital_status' AND m.code = cur.marital_status
+LEFT JOIN code_labels g ON g.field = 'gender' AND g.code = cur.gender"""
+
+APPLICANT_SHIFT_SQL = f"""WITH {CURRENT_CTE},
+app AS (SELECT * FROM applicants QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC) = 1),
+e AS (
+""" + union_per_column(
+    "SELECT '{c}' AS feature, count(v) AS n, avg(v) AS mean, count(*) FILTER (WHERE v IS NULL) / count(*) AS ms "
+    "FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM cur)", NUMERIC_FEATURES) + """
+),
+a AS (
+""" + union_per_column(
+    "SELECT '{c}' AS feature, count(v) AS n, avg(v) AS mean, count(*) FILTER (WHERE v IS NULL) / count(*) AS ms "
+    "FROM (SELECT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM app)", NUMERIC_FEATURES) + """
+)
+SELECT e.feature, e.n AS n_enrolled, e.mean AS mean_enrolled, e.ms AS missing_share_enrolled,
+       a.n AS n_applicants, a.mean AS mean_applicants, a.ms AS missing_share_applicants,
+       a.mean - e.mean AS mean_diff
+FROM e JOIN a USING (feature)"""
+
+CLASS_RATES_SQL = f"""WITH {LABELLED_CTE},
+long AS (
+""" + union_per_column("SELECT '{c}' AS feature, {c} AS category, label FROM lab WHERE {c} IS NOT NULL",
+                       CATEGORICAL_FEATURES) + """
+),
+levels AS (SELECT feature FROM long GROUP BY feature HAVING count(DISTINCT category) > 2),
+classes AS (SELECT unnest(['Dropout', 'Enrolled', 'Graduate']) AS class),
+per AS (SELECT feature, category, count(*) AS n,
+               count(*) FILTER (WHERE label = 'Dropout') AS kd, count(*) FILTER (WHERE label = 'Enrolled') AS ke,
+               count(*) FILTER (WHERE label = 'Graduate') AS kg
+        FROM long WHERE feature IN (SELECT feature FROM levels) GROUP BY feature, category)
+SELECT feature, category, class, n,
+       CASE class WHEN 'Dropout' THEN kd WHEN 'Enrolled' THEN ke ELSE kg END / n AS rate
+FROM per, classes"""

@@ -17,6 +17,7 @@ from tessera.plans.common import (
     load_roles,
 )
 from tessera.plans.profiling import multilevel_categoricals
+from tessera.plans.sql_common import LABELLED_CTE, NUMERIC_FEATURES, union_per_column
 
 # Substrings that mark class-rate columns made by target encoding.
 RATE_MARKERS = tuple(f"_{c}" for c in CLASSES)
@@ -99,3 +100,24 @@ def top_ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = rank_features(spark, data_dir).filter(F.col("method") == "anova")
     top = ST.top_features(ranked, "score", k=9, exclude_substrings=RATE_MARKERS)
     return top.select("position", "feature", "score", "p_value")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# With three classes the ANOVA p-value has the closed form (1 + 2F/d2)^(-d2/2).
+ANOVA_F_SQL = f"""WITH {LABELLED_CTE},
+long AS (
+""" + union_per_column(
+    "SELECT '{c}' AS feature, label, CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c}::DOUBLE END AS v FROM lab",
+    NUMERIC_FEATURES) + """
+),
+g AS (SELECT feature, label, count(v) AS nk, avg(v) AS mk, var_pop(v) AS vk
+      FROM long WHERE v IS NOT NULL GROUP BY feature, label),
+t AS (SELECT feature, sum(nk) AS n, count(*) AS k, sum(nk * mk) / sum(nk) AS grand FROM g GROUP BY feature),
+s AS (SELECT g.feature, t.n, t.k, sum(g.nk * (g.mk - t.grand) ^ 2) AS ssb, sum(g.nk * g.vk) AS ssw
+      FROM g JOIN t USING (feature) GROUP BY g.feature, t.n, t.k),
+f AS (SELECT feature, n, k, CASE WHEN ssw > 0 AND k >= 2 AND n > k
+                            THEN (ssb / (k - 1)) / (ssw / (n - k)) END AS f FROM s)
+SELECT feature, n::BIGINT AS n, f,
+       CASE WHEN f IS NOT NULL AND k = 3 THEN pow(1 + 2 * f / (n - k), -(n - k) / 2.0) END AS p_value
+FROM f"""

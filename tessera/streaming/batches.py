@@ -115,3 +115,10 @@ def merge_enrollment_batches(spark: SparkSession, data_dir: str, work_dir: str |
     source = read_table(spark, data_dir, "enrollments").select("id", "target", "ingested_at")
     return merge_batches(spark, source, root).select(
         "id", "first_ingested_at", "last_ingested_at", "versions", "target")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+MERGE_ENROLLMENT_BATCHES_SQL = """SELECT id, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       count(DISTINCT ingested_at)::INTEGER AS versions, arg_max(target, ingested_at) AS target
+FROM enrollments GROUP BY id"""

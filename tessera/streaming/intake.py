@@ -12,19 +12,17 @@ processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions import argmax_class, month_start, week_start
 from tessera.operators.versions import latest_per_key
 from tessera.plans.common import load_roles, truth_by_id
 from tessera.plans.curation import DOUBLE_FEATURES, rule_violations
+from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE
 from tessera.sources import APPLICANTS_SCHEMA, ENROLLMENTS_SCHEMA, FORECASTS_SCHEMA, new_location, read_table
 
 # A record landing more than this long after submission is late.
@@ -78,53 +76,34 @@ def _read_tagged(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 # ---------------------------------------------------------------- weekly intake
 
-FIRST_LANDING_SCHEMA = T.StructType([
-    T.StructField("course", T.IntegerType()),
-    T.StructField("week_start", T.DateType()),
-    T.StructField("late", T.BooleanType()),
-])
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_landing(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's first-landed row once; later versions of the id emit nothing."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.loc[[pdf["ingested_at"].idxmin()], ["course", "week_start", "late"]]
-    state.update((True,))
-    yield first
-
-
 def stream_weekly_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          pattern: str = "enrollments.parquet") -> DataFrame:
     """Applications per course and submission week, counting each student
     once by its first-landed version; late landings are counted apart.
 
-    Runs the stream over everything landed, then returns
+    A streaming aggregation keeps, per id in the state store, the version
+    with the smallest ``ingested_at`` seen so far (``min_by``), and emits
+    the ids it updated in each micro-batch. The emitted rows are logged
+    with their batch id; per id the earliest logged version is the first
+    landing, even if versions land out of order. Returns
     (course, week_start, n, n_late). Passing the ``work_dir`` of an earlier
     run resumes it.
     """
     run = StreamRun(work_dir or new_location(spark, "stream_weekly_intake"))
     src = landing_stream(spark, data_dir, ENROLLMENTS_SCHEMA, pattern)
-    prepared = src.select(
-        "id", "course", "ingested_at", week_start(F.col("submitted_at")).alias("week_start"),
+    version = F.struct(
+        F.col("ingested_at"), F.col("course"), week_start(F.col("submitted_at")).alias("week_start"),
         (F.col("ingested_at") > F.col("submitted_at") + F.expr(f"INTERVAL {LATE_AFTER}")).alias("late"))
-    firsts = prepared.groupBy("id").applyInPandasWithState(
-        _first_landing, FIRST_LANDING_SCHEMA, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    partials = run.output("partial_counts")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("course", "week_start").agg(
-            F.count_if(~F.col("late")).alias("n"), F.count_if(F.col("late")).alias("n_late"))
-        _append_tagged(partials)(counts, batch_id)
-
-    _run(firsts.writeStream.outputMode("append").foreachBatch(sink), run)
-    schema = "course int, week_start date, n bigint, n_late bigint, batch_id bigint"
-    tagged = _read_tagged(spark, partials, T._parse_datatype_string(schema))
-    return tagged.groupBy("course", "week_start").agg(
-        F.sum("n").cast("bigint").alias("n"), F.sum("n_late").cast("bigint").alias("n_late"))
+    firsts = src.groupBy("id").agg(F.min_by(version, F.col("ingested_at")).alias("first")) \
+        .select("id", "first.*")
+    log = run.output("first_landings")
+    _run(firsts.writeStream.outputMode("update").foreachBatch(_append_tagged(log)), run)
+    schema = "id bigint, ingested_at timestamp, course int, week_start date, late boolean, batch_id bigint"
+    logged = _read_tagged(spark, log, T._parse_datatype_string(schema))
+    per_id = logged.groupBy("id").agg(F.min_by(F.struct("course", "week_start", "late"), "ingested_at")
+                                      .alias("f")).select("f.*")
+    return per_id.groupBy("course", "week_start").agg(
+        F.count_if(~F.col("late")).alias("n"), F.count_if(F.col("late")).alias("n_late"))
 
 
 # ---------------------------------------------------------- monthly forecast accuracy
@@ -199,3 +178,24 @@ def stream_applicant_scoring(spark: SparkSession, data_dir: str, model_dir: str
     return current.select("id", argmax_class(probs).alias("predicted"), "p_dropout", "p_enrolled",
                           "p_graduate", "ingested_at")
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STREAM_WEEKLY_INTAKE_SQL = """WITH firsts AS (
+  SELECT * FROM enrollments QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at) = 1
+)
+SELECT course, CAST(date_trunc('week', submitted_at AT TIME ZONE 'UTC') AS DATE) AS week_start,
+       count(*) FILTER (WHERE ingested_at <= submitted_at + INTERVAL 14 DAY) AS n,
+       count(*) FILTER (WHERE ingested_at > submitted_at + INTERVAL 14 DAY) AS n_late
+FROM firsts GROUP BY 1, 2"""
+
+STREAM_FORECAST_ACCURACY_SQL = f"""WITH {CURRENT_CTE},
+truth AS (SELECT id, {CLEAN_LABEL} AS truth FROM cur),
+fc AS (SELECT * FROM outcome_forecasts QUALIFY row_number() OVER (PARTITION BY forecast_id ORDER BY id) = 1),
+scored AS (SELECT fc.*, t.truth FROM fc JOIN truth t USING (id)
+           WHERE t.truth IS NOT NULL AND fc.predicted IS NOT NULL)
+SELECT model, CAST(date_trunc('month', scored_at AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS n,
+       count(*) FILTER (WHERE predicted = truth) AS n_correct,
+       count(*) FILTER (WHERE predicted = truth) / count(*) AS accuracy
+FROM scored GROUP BY 1, 2"""
