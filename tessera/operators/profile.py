@@ -12,6 +12,11 @@ from tessera.functions import is_floating, missing, nan_to_null, qcol
 from tessera.operators.quantiles import exact_quantiles
 
 
+def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str], name_col: str, value_col: str) -> DataFrame:
+    """``DataFrame.unpivot`` with every column referenced by its exact name."""
+    return df.unpivot([qcol(i) for i in ids], [qcol(v) for v in values], name_col, value_col)
+
+
 def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
             name_col: str = "feature", value_col: str = "value", drop_missing: bool = True) -> DataFrame:
     """Unpivot numeric columns into (ids..., name, value double).
@@ -20,7 +25,7 @@ def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
     """
     cast = df.select(*[qcol(i) for i in ids],
                      *[nan_to_null(qcol(c).cast("double")).alias(c) for c in cols])
-    long_df = cast.unpivot(list(ids), list(cols), name_col, value_col)
+    long_df = unpivot(cast, ids, cols, name_col, value_col)
     if drop_missing:
         long_df = long_df.filter(F.col(value_col).isNotNull())
     return long_df
@@ -68,7 +73,7 @@ def missing_counts(df: DataFrame, cols: Sequence[str] | None = None, with_rows:
     counts = df.agg(F.count(F.lit(1)).alias("__rows"),
                     *[F.count_if(missing(qcol(c), is_floating(types[c]))).alias(c) for c in cols])
     total = sum((F.col(f"`{c}`") for c in cols), F.lit(0)).alias("__total")
-    long_df = counts.select("*", total).unpivot(["__rows", "__total"], cols, "column_name", "n_missing")
+    long_df = unpivot(counts.select("*", total), ["__rows", "__total"], cols, "column_name", "n_missing")
     out = [F.col("column_name"), F.col("n_missing"), F.col("__total").cast("bigint").alias("total_missing")]
     if with_rows:
         out.append(F.col("__rows").alias("n_rows"))
@@ -90,12 +95,12 @@ def _typed_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     if numeric or temporal:
         exprs = [nan_to_null(qcol(c).cast("double")).alias(c) for c in numeric]
         exprs += [F.unix_micros(qcol(c).cast("timestamp")).cast("double").alias(c) for c in temporal]
-        parts.append(df.select(*exprs).unpivot([], numeric + temporal, "column_name", "num")
+        parts.append(unpivot(df.select(*exprs), [], numeric + temporal, "column_name", "num")
                      .filter(F.col("num").isNotNull())
                      .select("column_name", "num", F.lit(None).cast("string").alias("txt")))
     if strings:
-        parts.append(df.select(*[qcol(c).cast("string").alias(c) for c in strings])
-                     .unpivot([], strings, "column_name", "txt")
+        parts.append(unpivot(df.select(*[qcol(c).cast("string").alias(c) for c in strings]),
+                             [], strings, "column_name", "txt")
                      .filter(F.col("txt").isNotNull())
                      .select("column_name", F.lit(None).cast("double").alias("num"), "txt"))
     seen = parts[0]
@@ -191,10 +196,9 @@ def class_rates(df: DataFrame, cols: Sequence[str], label: str, classes: Sequenc
     answered by one aggregation over the unpivoted (feature, category,
     label) rows, with one conditional count per class.
     """
-    long_df = df.select(qcol(label).alias("__label"), *[qcol(c).cast("int").alias(c) for c in cols]) \
-        .filter(F.col("__label").isNotNull()) \
-        .unpivot(["__label"], list(cols), "feature", "category") \
-        .filter(F.col("category").isNotNull())
+    labelled = df.select(qcol(label).alias("__label"), *[qcol(c).cast("int").alias(c) for c in cols]) \
+        .filter(F.col("__label").isNotNull())
+    long_df = unpivot(labelled, ["__label"], cols, "feature", "category").filter(F.col("category").isNotNull())
     counted = long_df.groupBy("feature", "category").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(F.col("__label") == F.lit(c)).alias(f"__k{i}") for i, c in enumerate(classes)])

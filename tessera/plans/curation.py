@@ -15,8 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import clean_label, nan_to_null
+from tessera.functions import clean_label, nan_to_null, qcol
 from tessera.operators.features import sized_join
+from tessera.operators.profile import unpivot
 from tessera.operators.versions import latest_per_key
 from tessera.plans.common import load_roles
 from tessera.plans.sql_common import CATEGORICAL_FEATURES
@@ -55,9 +56,8 @@ def rule_violations(latest: DataFrame, codes: DataFrame, coded_columns) -> DataF
         v = F.col(column).cast("double")
         parts.append(latest.filter(v.isNotNull() & ((v < low) | (v > high)))
                      .select("id", F.lit(column).alias("column_name"), v.alias("value"), "ingested_at"))
-    coded = latest.select("id", "ingested_at", *[F.col(c).cast("int").alias(c) for c in coded_columns]) \
-        .unpivot(["id", "ingested_at"], list(coded_columns), "column_name", "code") \
-        .filter(F.col("code").isNotNull())
+    coded = unpivot(latest.select("id", "ingested_at", *[qcol(c).cast("int").alias(c) for c in coded_columns]),
+                    ["id", "ingested_at"], coded_columns, "column_name", "code").filter(F.col("code").isNotNull())
     known = codes.select(F.col("field").alias("__field"), F.col("code").alias("__code"), F.lit(True).alias("__known"))
     checked = sized_join(coded, known, (F.col("column_name") == F.col("__field")) & (F.col("code") == F.col("__code")))
     parts.append(checked.filter(F.col("__known").isNull())

@@ -41,7 +41,7 @@ class MergeLog:
 
 def _committed(spark: SparkSession, log: MergeLog) -> list[dict]:
     try:
-        rows = spark.read.text(f"{log.root}/commits").collect()
+        rows = spark.read.option("recursiveFileLookup", "true").text(f"{log.root}/commits").collect()
     except Exception as err:  # nothing committed yet
         if "PATH_NOT_FOUND" in str(err):
             return []
