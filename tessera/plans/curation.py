@@ -110,7 +110,7 @@ def curate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.select("id", "course", "ingested_at", present.cast("int").alias("n_present"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 def _violations_sql(table: str) -> str:
     ranges = "\nUNION ALL\n".join(

@@ -62,7 +62,7 @@ def outlier_review(spark: SparkSession, data_dir: str) -> DataFrame:
         ((F.col("n_low") + F.col("n_high")) / F.col("n")).alias("outlier_share"), "min", "max")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 HISTOGRAM_SQL = f"""WITH {CURRENT_CTE},
 long AS (

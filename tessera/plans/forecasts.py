@@ -116,7 +116,7 @@ def monthly_accuracy(scored: DataFrame) -> DataFrame:
         .withColumn("accuracy", F.col("n_correct") / F.col("n"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 _SCORED_CTE = f"""{CURRENT_CTE},
 truth AS (SELECT id, {CLEAN_LABEL} AS truth, course FROM cur),
@@ -192,3 +192,49 @@ s AS (
 SELECT model, n_rows, n_rows - n_unique AS n_copies, n_unknown_id, n_no_label, n_null_predicted,
        n_null_scores, n_students
 FROM raw JOIN s USING (model)"""
+
+CLASSIFICATION_REPORT_SQL = f"""WITH {_SCORED_CTE},
+sides AS (
+  SELECT model, truth AS class, 1 AS is_true, (truth = predicted)::INTEGER AS hit, 0 AS is_pred FROM scored
+  UNION ALL SELECT model, predicted, 0, 0, 1 FROM scored
+),
+c AS (SELECT model, class, sum(is_true) AS support, sum(hit) AS tp, sum(is_pred) AS n_pred
+      FROM sides GROUP BY model, class),
+m AS (SELECT model, class, support, tp,
+             coalesce(tp / nullif(n_pred, 0), 0.0) AS precision, coalesce(tp / nullif(support, 0), 0.0) AS recall
+      FROM c),
+k AS (SELECT *, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1 FROM m),
+t AS (SELECT model, sum(support) AS total, sum(tp) AS correct, avg(precision) AS mp, avg(recall) AS mr,
+             avg(f1) AS mf, sum(precision * support) AS wp, sum(recall * support) AS wr, sum(f1 * support) AS wf
+      FROM k GROUP BY model)
+SELECT model, 'class' AS row_type, class, precision, recall, f1, support::BIGINT AS support FROM k
+UNION ALL SELECT model, 'accuracy', NULL, NULL, NULL, correct / total, total::BIGINT FROM t
+UNION ALL SELECT model, 'macro avg', NULL, mp, mr, mf, total::BIGINT FROM t
+UNION ALL SELECT model, 'weighted avg', NULL, wp / total, wr / total, wf / total, total::BIGINT FROM t"""
+
+# Distinct scores highest first; keep the ends and every point where either
+# cumulative count bends, then prepend the origin.
+ROC_CURVE_SQL = f"""WITH {CURRENT_CTE},
+truth AS (SELECT id, {CLEAN_LABEL} AS truth FROM cur),
+fc AS (SELECT * FROM outcome_forecasts QUALIFY row_number() OVER (PARTITION BY forecast_id ORDER BY id) = 1),
+rows AS (SELECT fc.*, t.truth FROM fc JOIN truth t USING (id) WHERE t.truth IS NOT NULL),
+long AS (
+  SELECT model, 'Dropout' AS class, score_dropout AS score, truth = 'Dropout' AS pos FROM rows
+  UNION ALL SELECT model, 'Enrolled', score_enrolled, truth = 'Enrolled' FROM rows
+  UNION ALL SELECT model, 'Graduate', score_graduate, truth = 'Graduate' FROM rows
+),
+per AS (SELECT model, class, score, count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE NOT pos) AS q
+        FROM long WHERE score IS NOT NULL GROUP BY model, class, score),
+tot AS (SELECT model, class, sum(p) AS np, sum(q) AS nq FROM per GROUP BY model, class HAVING sum(p) > 0 AND sum(q) > 0),
+cum AS (SELECT per.model, per.class, score, np, nq,
+               sum(p) OVER (PARTITION BY per.model, per.class ORDER BY score DESC) AS tps,
+               sum(q) OVER (PARTITION BY per.model, per.class ORDER BY score DESC) AS fps
+        FROM per JOIN tot USING (model, class)),
+bends AS (SELECT *, lag(tps) OVER w AS tp0, lead(tps) OVER w AS tp2, lag(fps) OVER w AS fp0, lead(fps) OVER w AS fp2
+          FROM cum WINDOW w AS (PARTITION BY model, class ORDER BY score DESC)),
+kept AS (SELECT model, class, score AS threshold, fps / nq AS fpr, tps / np AS tpr FROM bends
+         WHERE tp0 IS NULL OR tp2 IS NULL OR tp2 - 2 * tps + tp0 <> 0 OR fp2 - 2 * fps + fp0 <> 0
+         UNION ALL SELECT model, class, NULL, 0.0, 0.0 FROM tot)
+SELECT model, class, (row_number() OVER (PARTITION BY model, class ORDER BY threshold DESC NULLS FIRST) - 1)::INTEGER
+       AS point, threshold, fpr, tpr
+FROM kept"""

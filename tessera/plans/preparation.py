@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import CLASSES
 from tessera.operators import features as FT
-from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE, LABELLED_CTE
+from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE, LABELLED_CTE, NUMERIC_FEATURES
 from tessera.plans.common import (
     current_enrollments,
     labelled_enrollments,
@@ -68,7 +68,7 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.class_weights(train, "label")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 TARGET_ENCODE_SQL = f"""WITH {CURRENT_CTE},
 c AS (SELECT id, course, {CLEAN_LABEL} AS label FROM cur),
@@ -112,3 +112,6 @@ BALANCED_WEIGHTS_SQL = f"""WITH {LABELLED_CTE},
 tr AS (SELECT label FROM lab WHERE md5('42:' || CAST(id AS VARCHAR)) >= '33333333'),
 c AS (SELECT label AS class, count(*) AS n FROM tr GROUP BY label)
 SELECT class, n, (SELECT count(*) FROM tr) / ((SELECT count(*) FROM c) * n) AS weight FROM c"""
+
+SELECT_FEATURES_SQL = f"""WITH {CURRENT_CTE}
+SELECT id, {", ".join(NUMERIC_FEATURES)}, {CLEAN_LABEL} AS label FROM cur"""

@@ -196,7 +196,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 
 def _missing_expr(field) -> str:
@@ -298,3 +298,31 @@ per AS (SELECT feature, category, count(*) AS n,
 SELECT feature, category, class, n,
        CASE class WHEN 'Dropout' THEN kd WHEN 'Enrolled' THEN ke ELSE kg END / n AS rate
 FROM per, classes"""
+
+# One row per feature column: distinct non-missing values of the current records.
+CARDINALITY_SQL = f"""WITH {CURRENT_CTE},
+counts AS (
+""" + union_per_column(
+    "SELECT '{c}' AS column_name, count(DISTINCT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c} END) AS n_distinct "
+    "FROM cur", CATEGORICAL_FEATURES + NUMERIC_FEATURES) + """
+)
+SELECT c.column_name, r.role, c.n_distinct, c.n_distinct <= 2 AS is_binary
+FROM counts c JOIN feature_roles r USING (column_name)
+WHERE r.role IN ('categorical', 'numeric')"""
+
+# Position and type come from the catalog; counts from one scan per column.
+PROFILE_INTAKE_SQL = """WITH cols AS (
+  SELECT (ordinal_position - 1)::INTEGER AS position, column_name,
+         CASE WHEN data_type = 'INTEGER' THEN 'int' WHEN data_type = 'BIGINT' THEN 'bigint'
+              WHEN data_type = 'DOUBLE' THEN 'double' WHEN data_type = 'VARCHAR' THEN 'string'
+              WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp' END AS data_type
+  FROM information_schema.columns WHERE table_name = 'enrollments'
+),
+counts AS (
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, count(*) AS n_rows, count(*) - count({v}) AS n_missing, "
+    f"count(DISTINCT {v}) AS n_distinct FROM enrollments"
+    for f in ENROLLMENTS_SCHEMA.fields
+    for v in [f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END" if f.dataType.simpleString() == "double" else f.name]) + """
+)
+SELECT position, column_name, data_type, n_rows, n_missing, n_distinct FROM cols JOIN counts USING (column_name)"""

@@ -1,6 +1,6 @@
-"""SQL fragments shared by the reference queries that check the jobs.
+"""SQL fragments shared by the equivalent SQL statements that check the jobs.
 
-The reference queries are plain SQL over the intake tables registered as
+The statements are plain SQL over the intake tables registered as
 views under their own names; tests run them on DuckDB and compare them
 with the Spark jobs.
 """
@@ -17,7 +17,7 @@ CURRENT_CTE = """cur AS (
 CLEAN_LABEL = """CASE lower(trim(target, ' ' || chr(9) || chr(160)))
     WHEN 'dropout' THEN 'Dropout' WHEN 'enrolled' THEN 'Enrolled' WHEN 'graduate' THEN 'Graduate' END"""
 
-# Role-numeric and role-categorical columns of the labelled table, for the reference SQL.
+# Role-numeric and role-categorical columns of the labelled table, for the equivalent SQL.
 NUMERIC_FEATURES = (
     "application_order", "previous_qualification_grade", "admission_grade", "age_at_enrollment",
     "curricular_units_1st_sem_credited", "curricular_units_1st_sem_enrolled",

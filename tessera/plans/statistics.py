@@ -102,7 +102,7 @@ def top_ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("position", "feature", "score", "p_value")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 # With three classes the ANOVA p-value has the closed form (1 + 2F/d2)^(-d2/2).
 ANOVA_F_SQL = f"""WITH {LABELLED_CTE},

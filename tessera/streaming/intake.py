@@ -180,7 +180,7 @@ def stream_applicant_scoring(spark: SparkSession, data_dir: str, model_dir: str
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 STREAM_WEEKLY_INTAKE_SQL = """WITH firsts AS (
   SELECT * FROM enrollments QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at) = 1

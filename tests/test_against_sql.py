@@ -1,4 +1,4 @@
-"""Each job with a reference SQL query gives the same rows as that query on DuckDB."""
+"""Each job with an equivalent SQL statement gives the same rows as that query on DuckDB."""
 
 from __future__ import annotations
 
@@ -22,6 +22,9 @@ CASES = [
     (profiling.decode_categories, profiling.DECODE_CATEGORIES_SQL),
     (profiling.applicant_shift, profiling.APPLICANT_SHIFT_SQL),
     (profiling.class_rates, profiling.CLASS_RATES_SQL),
+    (profiling.cardinality, profiling.CARDINALITY_SQL),
+    (profiling.profile_intake, profiling.PROFILE_INTAKE_SQL),
+    (preparation.select_features, preparation.SELECT_FEATURES_SQL),
     (statistics.anova_f, statistics.ANOVA_F_SQL),
     (preparation.target_encode, preparation.TARGET_ENCODE_SQL),
     (preparation.standardize, preparation.STANDARDIZE_SQL),
@@ -34,6 +37,8 @@ CASES = [
     (forecasts.forecast_accuracy_by_course, forecasts.FORECAST_ACCURACY_BY_COURSE_SQL),
     (forecasts.confusion_matrix, forecasts.CONFUSION_MATRIX_SQL),
     (forecasts.roc_auc, forecasts.ROC_AUC_SQL),
+    (forecasts.classification_report, forecasts.CLASSIFICATION_REPORT_SQL),
+    (forecasts.roc_curve, forecasts.ROC_CURVE_SQL),
     (forecasts.compare_models, forecasts.COMPARE_MODELS_SQL),
     (forecasts.forecast_coverage, forecasts.FORECAST_COVERAGE_SQL),
     (distributions.histogram, distributions.HISTOGRAM_SQL),
