@@ -2,17 +2,19 @@
 
 Values are first counted per distinct value (a partial aggregation that
 collapses repeats map-side), then a running count over each group's
-sorted distinct values finds the order statistics. A group's task holds
-its distinct values, not its rows, and the window sort spills to disk.
+sorted distinct values finds the order statistics. The running count is
+split into value-range buckets, so no task holds a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ordered import running_sums
+
 
 def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], prefix: str = "q") -> DataFrame:
@@ -24,11 +26,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: st
     """
     groups = list(group_cols)
     counts = long_df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("__c"))
-    running = Window.partitionBy(*groups).orderBy(value_col) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    ranked = counts.withColumn("__cum", F.sum("__c").over(running)) \
-        .withColumn("__n", F.sum("__c").over(whole))
+    ranked = running_sums(counts, groups, value_col, {"__cum": "__c"}, totals={"__n": "__c"})
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("__n") - 1)

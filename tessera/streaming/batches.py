@@ -1,39 +1,54 @@
 """Keyed upserts of daily landing batches with a commit log.
 
-The labelled records land in daily batches (UTC dates of ``ingested_at``).
-Batches are merged into a target keyed by ``id`` in date order. Each
-commit writes a new version of the target and then a marker naming the
-version and the dates it contains; a run resumes after the last marker,
-so a stop at any point loses nothing, and dates already committed are
-never applied again. The merge rule itself also ignores versions no newer
-than the stored one, so even a forced replay leaves the target unchanged.
+The labelled records land in daily batches (UTC dates of ``ingested_at``)
+and are merged into a target keyed by ``id`` in date order. A commit
+writes only the batch's per-id summary (a delta, sized like the batch,
+not like the target) and then a marker naming the delta and its dates.
+Every few commits the deltas are folded into a new compacted base, so a
+read touches at most that many deltas. The current target is the base
+plus the deltas committed after it, folded by one grouped aggregation.
+
+A run resumes after the last marker: a stop at any point loses nothing,
+files written without a marker are never read, and dates already
+committed are never applied again, so replaying a batch changes nothing.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources import new_location, read_table
 
-# Daily batches merged per commit. One is the strict day-by-day cadence;
-# larger values give the same target with fewer rewrites of it.
+# Landing days per commit. One is the strict day-by-day cadence; a backfill
+# of many pending days may take several per commit with the same result.
 DATES_PER_COMMIT = 90
+# Commits between compactions of the deltas into a new base.
+COMMITS_PER_BASE = 8
 
 TARGET_SCHEMA = "id bigint, first_ingested_at timestamp, last_ingested_at timestamp, versions int, target string"
 
 
 @dataclass
 class MergeLog:
-    """Target versions and commit markers under one folder."""
+    """Deltas, compacted bases and commit markers under one folder.
+
+    Data paths carry a fresh token, so a retry after a crash never meets
+    files of the failed attempt.
+    """
 
     root: str
 
-    def version_path(self, seq: int) -> str:
-        return f"{self.root}/versions/v{seq:08d}"
+    def delta_path(self, seq: int) -> str:
+        return f"{self.root}/deltas/d{seq:08d}-{uuid.uuid4().hex}"
+
+    def base_path(self, seq: int) -> str:
+        return f"{self.root}/bases/b{seq:08d}-{uuid.uuid4().hex}"
 
     def marker_path(self, seq: int) -> str:
         return f"{self.root}/commits/c{seq:08d}"
@@ -52,32 +67,40 @@ def _committed(spark: SparkSession, log: MergeLog) -> list[dict]:
 def batch_summary(rows: DataFrame) -> DataFrame:
     """Per id within a set of batches: first and last version, distinct versions, winning label."""
     return rows.groupBy("id").agg(
-        F.min("ingested_at").alias("b_first"), F.max("ingested_at").alias("b_last"),
-        F.count_distinct("ingested_at").alias("b_versions"),
-        F.max_by("target", "ingested_at").alias("b_target"))
+        F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"),
+        F.count_distinct("ingested_at").cast("int").alias("versions"),
+        F.max_by("target", "ingested_at").alias("target"))
 
 
-def merge_into(target: DataFrame, summary: DataFrame) -> DataFrame:
-    """Upsert a batch summary into the keyed target (full outer join on id).
+def fold(parts: list[DataFrame]) -> DataFrame:
+    """Combine per-id summaries of disjoint sets of landing days into one row per id.
 
-    Versions not newer than the stored last one are ignored, which makes
-    re-applying a batch a no-op.
+    Days are disjoint, so their distinct versions add up; the label of the
+    greatest version wins. Map-side partial aggregation keeps the shuffle
+    to one row per id and task.
     """
-    joined = target.join(summary, "id", "full")
-    newer = F.col("b_last").isNotNull() & (F.col("last_ingested_at").isNull()
-                                            | (F.col("b_first") > F.col("last_ingested_at")))
-    return joined.select(
-        "id",
-        F.when(newer, F.least("first_ingested_at", "b_first")).otherwise(F.col("first_ingested_at"))
-        .alias("first_ingested_at"),
-        F.when(newer, F.col("b_last")).otherwise(F.col("last_ingested_at")).alias("last_ingested_at"),
-        (F.coalesce("versions", F.lit(0)) + F.when(newer, F.col("b_versions")).otherwise(F.lit(0)))
-        .cast("int").alias("versions"),
-        F.when(newer, F.col("b_target")).otherwise(F.col("target")).alias("target"))
+    rows = reduce(lambda a, b: a.unionByName(b), parts)
+    return rows.groupBy("id").agg(
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+        F.sum("versions").cast("int").alias("versions"),
+        F.max_by("target", "last_ingested_at").alias("target"))
+
+
+def current_target(spark: SparkSession, commits: list[dict]) -> DataFrame:
+    """The target as of the last commit: the latest base plus later deltas."""
+    base_at = max((i for i, m in enumerate(commits) if m.get("base")), default=None)
+    parts = [spark.read.parquet(commits[base_at]["base"])] if base_at is not None else []
+    start = base_at + 1 if base_at is not None else 0
+    parts += [spark.read.parquet(m["delta"]) for m in commits[start:]]
+    if not parts:
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    return parts[0] if len(parts) == 1 else fold(parts)
 
 
 def merge_batches(spark: SparkSession, source: DataFrame, root: str,
-                  dates_per_commit: int = DATES_PER_COMMIT, stop_after: int | None = None) -> DataFrame:
+                  dates_per_commit: int = DATES_PER_COMMIT, commits_per_base: int = COMMITS_PER_BASE,
+                  stop_after: int | None = None) -> DataFrame:
     """Merge the daily batches of ``source`` into the target under ``root``.
 
     Resumes after the last commit marker found under ``root``.
@@ -87,30 +110,37 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str,
     log = MergeLog(root)
     done = _committed(spark, log)
     applied = {d for m in done for d in m["dates"]}
-    seq = done[-1]["seq"] if done else 0
-    target = spark.read.parquet(done[-1]["version"]) if done else spark.createDataFrame([], TARGET_SCHEMA)
     dated = source.withColumn("__date", F.to_date("ingested_at"))
     dates = [r[0].isoformat() for r in dated.select("__date").distinct().orderBy("__date").collect()]
     pending = [d for d in dates if d not in applied]
-    commits = 0
-    for start in range(0, len(pending), max(1, dates_per_commit)):
-        if stop_after is not None and commits >= stop_after:
+    step = max(1, dates_per_commit)
+    for n, start in enumerate(range(0, len(pending), step)):
+        if stop_after is not None and n >= stop_after:
             break
-        chunk = pending[start:start + dates_per_commit]
+        chunk = pending[start:start + step]
+        seq = done[-1]["seq"] + 1 if done else 1
         rows = dated.filter(F.col("__date").between(F.lit(chunk[0]).cast("date"), F.lit(chunk[-1]).cast("date")))
-        seq += 1
-        path = log.version_path(seq)
-        merge_into(target, batch_summary(rows)).write.mode("errorifexists").parquet(path)
-        marker = json.dumps({"seq": seq, "version": path, "dates": chunk})
-        spark.createDataFrame([(marker,)], "value string").coalesce(1).write.mode("errorifexists") \
-            .text(log.marker_path(seq))
-        target = spark.read.parquet(path)
-        commits += 1
-    return target
+        delta = log.delta_path(seq)
+        batch_summary(rows).write.mode("errorifexists").parquet(delta)
+        marker = {"seq": seq, "dates": chunk, "delta": delta, "base": None}
+        since_base = len(done) - max((i for i, m in enumerate(done) if m.get("base")), default=-1)
+        if since_base >= commits_per_base:
+            base = log.base_path(seq)
+            current_target(spark, done + [marker]).write.mode("errorifexists").parquet(base)
+            marker["base"] = base
+        spark.createDataFrame([(json.dumps(marker),)], "value string").coalesce(1) \
+            .write.mode("errorifexists").text(log.marker_path(seq))
+        done.append(marker)
+    return current_target(spark, done)
 
 
 def merge_enrollment_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the labelled records into a keyed table one landing day at a time."""
+    """Upsert the labelled records into a keyed table in landing-day order.
+
+    Commits take up to ``DATES_PER_COMMIT`` pending days each, so a backfill
+    of years of days runs as a few dozen commits; the daily run of a live
+    feed finds one pending day and commits it alone.
+    """
     root = work_dir or new_location(spark, "merge_enrollment_batches")
     source = read_table(spark, data_dir, "enrollments").select("id", "target", "ingested_at")
     return merge_batches(spark, source, root).select(

@@ -31,17 +31,27 @@ def test_latest_per_key_keeps_greatest_version(spark):
 def test_merge_resumes_after_stop_and_ignores_replays(spark, sf_small, scratch):
     source = _rows(spark, sf_small)
     root = f"{scratch}/merge"
-    partial = batches.merge_batches(spark, source, root, dates_per_commit=200, stop_after=2)
+    partial = batches.merge_batches(spark, source, root, dates_per_commit=100, commits_per_base=2, stop_after=3)
     assert partial.count() < source.select("id").distinct().count()
-    resumed = batches.merge_batches(spark, source, root, dates_per_commit=200)
-    one_go = batches.merge_batches(spark, source, f"{scratch}/one_go", dates_per_commit=200)
+    resumed = batches.merge_batches(spark, source, root, dates_per_commit=100, commits_per_base=2)
+    one_go = batches.merge_batches(spark, source, f"{scratch}/one_go", dates_per_commit=365)
     assert_same_rows(resumed.toPandas().sort_values("id").reset_index(drop=True),
                      one_go.toPandas().sort_values("id").reset_index(drop=True))
     want = duck(sf_small).sql(batches.MERGE_ENROLLMENT_BATCHES_SQL).df()
     assert_same_rows(resumed.select("id", "first_ingested_at", "last_ingested_at", "versions", "target").toPandas(),
                      want)
-    replayed = batches.merge_into(resumed, batches.batch_summary(source))
-    assert replayed.exceptAll(resumed).count() == 0
+    replayed = batches.merge_batches(spark, source, root, dates_per_commit=1)
+    assert replayed.exceptAll(resumed).count() == 0 and resumed.exceptAll(replayed).count() == 0
+
+
+def test_fold_of_daily_deltas_equals_one_summary(spark, sf_small):
+    source = _rows(spark, sf_small).withColumn("day", F.to_date("ingested_at"))
+    days = [r[0] for r in source.select("day").distinct().collect()]
+    early = source.filter(F.col("day") <= sorted(days)[len(days) // 2]).drop("day")
+    late = source.filter(F.col("day") > sorted(days)[len(days) // 2]).drop("day")
+    folded = batches.fold([batches.batch_summary(early), batches.batch_summary(late)])
+    whole = batches.batch_summary(source.drop("day"))
+    assert folded.exceptAll(whole).count() == 0 and whole.exceptAll(folded).count() == 0
 
 
 def _land(spark, df, staging: str, landing: str, name: str) -> None:

@@ -195,3 +195,20 @@ def test_read_csv_null_token(spark, scratch):
     df = read_csv(spark, path)
     assert dict(df.dtypes)["score"] == "double"
     assert [r["score"] for r in df.orderBy("id").collect()] == [2.5, None, 4.0]
+
+
+def test_bucketed_running_sums_match_cumulative_sums(spark):
+    from tessera.operators.ordered import running_sums
+    rng = np.random.default_rng(7)
+    rows = []
+    for g, size in (("big", 400), ("small", 3), ("one", 1)):
+        values = rng.choice(np.arange(10_000), size=size, replace=False).astype(float)
+        rows += [(g, float(v), int(rng.integers(0, 5))) for v in values]
+    df = spark.createDataFrame(rows, "g string, v double, c long")
+    for descending in (False, True):
+        got = running_sums(df, ["g"], "v", {"cum": "c"}, descending=descending, totals={"n": "c"},
+                           buckets=5).toPandas()
+        for g, part in got.groupby("g"):
+            part = part.sort_values("v", ascending=not descending)
+            assert part["cum"].tolist() == part["c"].cumsum().tolist()
+            assert set(part["n"]) == {part["c"].sum()}
