@@ -138,7 +138,7 @@ def merge_enrollment_batches(spark: SparkSession, data_dir: str, work_dir: str |
     """Upsert the labelled records into a keyed table in landing-day order.
 
     Commits take up to ``DATES_PER_COMMIT`` pending days each, so a backfill
-    of years of days runs as a few dozen commits; the daily run of a live
+    of years of days runs as about a dozen commits; the daily run of a live
     feed finds one pending day and commits it alone.
     """
     root = work_dir or new_location(spark, "merge_enrollment_batches")
