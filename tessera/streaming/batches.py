@@ -150,5 +150,5 @@ def merge_enrollment_batches(spark: SparkSession, data_dir: str, work_dir: str |
 # ---------------------------------------------------------------- equivalent SQL
 
 MERGE_ENROLLMENT_BATCHES_SQL = """SELECT id, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
-       count(DISTINCT ingested_at)::INTEGER AS versions, arg_max(target, ingested_at) AS target
+       count(DISTINCT ingested_at)::INTEGER AS versions, arg_max_null(target, ingested_at) AS target
 FROM enrollments GROUP BY id"""

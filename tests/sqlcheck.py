@@ -36,7 +36,15 @@ def assert_same_rows(spark_df: pd.DataFrame, sql_df: pd.DataFrame, rel: float =
     assert len(spark_df) == len(sql_df), (len(spark_df), len(sql_df))
     a = _normalise(spark_df)
     b = _normalise(sql_df)
-    keys = [c for c in a.columns if not pd.api.types.is_float_dtype(a[c])] or list(a.columns)
+    # Sort by exact columns: non-float ones, and float ones holding only whole
+    # numbers (an integer column with nulls arrives as float).
+    def exact(c):
+        if not pd.api.types.is_float_dtype(a[c]):
+            return True
+        vals = a[c].dropna().to_numpy()
+        return bool(len(vals)) and bool(np.all(np.isfinite(vals)) and np.all(vals == np.round(vals)))
+
+    keys = [c for c in a.columns if exact(c)] or list(a.columns)
     a = a.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
     b = b.sort_values(keys, na_position="first", kind="mergesort").reset_index(drop=True)
     for c in a.columns:
