@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions import qcol
 from tessera.llm.text import WHITE_SPACE, text_of, without, written
 
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 50_000
 SPARE_BITS = 6  # a bucket with 64 times its fair share of addresses can still be split
 MAX_BITS = 30
 
@@ -65,10 +65,13 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket
         .select("address", F.sha2("bytes", 256).alias("text_sha256"), "keep_id", "group_size")
     entries = written(spark, entries, "exact_entries")
     buckets, bits = directory(entries, bucket_entries)
-    slot = F.shiftrightunsigned("address", 64 - bits) if bits else F.lit(0)
-    leads = spark.createDataFrame(list(enumerate(buckets)), "slot bigint, bucket bigint")
+    if bits:
+        leads = spark.createDataFrame(list(enumerate(buckets)), "slot bigint, bucket bigint")
+        entries = entries.withColumn("slot", F.shiftrightunsigned("address", 64 - bits)).join(leads, "slot").drop("slot")
+    else:
+        entries = entries.withColumn("bucket", F.lit(0).cast("long"))
     chain = Window.partitionBy("bucket", "address").orderBy("keep_id", "text_sha256")
-    owned = entries.withColumn("slot", slot.cast("long")).join(leads, "slot").drop("slot").repartition("bucket")
+    owned = entries.repartition("bucket")
     return written(spark, owned.withColumn("chain", F.row_number().over(chain)), "exact_index")
 
 

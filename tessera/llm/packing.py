@@ -30,7 +30,7 @@ from tessera.llm.text import small_batches, text_of, written
 SEQUENCE_TOKENS = 1024
 ROUNDS = 400
 RATE = 8.0  # how fast a length that is well covered loses weight
-RANK_ROWS = 200_000  # pieces of one length that one task ranks
+RANK_ROWS = 20_000  # pieces of one length that one task ranks
 # How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
