@@ -79,7 +79,7 @@ def _kde(weighted: DataFrame, stats: DataFrame, groups: Sequence[str], points: i
 
 
 def _bandwidth_stats(long_df: DataFrame, groups: Sequence[str]) -> DataFrame:
-    stats = _group_stats(long_df, groups).filter((F.col("n") >= 2) & (F.col("s") > 0))
+    stats = _group_stats(long_df, groups).filter((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
     return stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
 
 

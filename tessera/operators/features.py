@@ -82,7 +82,7 @@ def fit_scaler(df: DataFrame, cols: Sequence[str]) -> ScalerModel:
     aggs = []
     for i, c in enumerate(cols):
         x = nan_to_null(qcol(c).cast("double"))
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        aggs += [F.avg(x).alias(f"m{i}"), F.when(F.min(x) == F.max(x), 0.0).otherwise(F.stddev_pop(x)).alias(f"s{i}")]
     row = df.agg(*aggs).collect()[0]
     return ScalerModel({c: row[f"m{i}"] for i, c in enumerate(cols)},
                        {c: row[f"s{i}"] for i, c in enumerate(cols)})

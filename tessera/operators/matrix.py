@@ -42,22 +42,6 @@ class Moments:
     def constant(self) -> np.ndarray:
         return ~(self.stds > 0)
 
-    def covariance(self) -> np.ndarray:
-        """Population covariance; constant columns give zero rows and columns."""
-        r = np.where(np.isnan(self.corr), 0.0, self.corr)
-        s = np.where(self.constant, 0.0, self.stds)
-        cov = r * np.outer(s, s)
-        return (cov + cov.T) / 2
-
-    def scaled_covariance(self) -> np.ndarray:
-        """Covariance of the z-scored columns (constant columns scaled to 0)."""
-        r = np.where(np.isnan(self.corr), 0.0, self.corr).copy()
-        keep = ~self.constant
-        np.fill_diagonal(r, np.where(keep, 1.0, 0.0))
-        r[~keep, :] = 0.0
-        r[:, ~keep] = 0.0
-        return (r + r.T) / 2
-
 
 def moments(df: DataFrame, cols: Sequence[str], check_missing: bool = True,
             with_correlation: bool = True) -> Moments:
@@ -67,7 +51,7 @@ def moments(df: DataFrame, cols: Sequence[str], check_missing: bool = True,
     x = [qcol(c).cast("double") for c in cols]
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, c in enumerate(x):
-        aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
+        aggs += [F.avg(c).alias(f"m{i}"), F.when(F.min(c) == F.max(c), 0.0).otherwise(F.stddev_pop(c)).alias(f"s{i}")]
         if check_missing:
             aggs.append(F.count_if(c.isNull() | F.isnan(c)).alias(f"z{i}"))
     row = df.agg(*aggs).collect()[0]
@@ -141,18 +125,3 @@ class Components:
         cum = np.cumsum(self.ratios)
         over = np.nonzero(cum > threshold)[0]
         return int(over[0]) + 1 if len(over) else len(cum)
-
-
-def principal_components(cov: np.ndarray, names: Sequence[str]) -> Components:
-    """Eigen-decomposition with a fixed sign: each axis's largest absolute
-    loading is positive, ties going to the earlier column."""
-    vals, vecs = np.linalg.eigh((cov + cov.T) / 2)
-    order = np.argsort(-vals, kind="stable")
-    vals = np.clip(vals[order], 0.0, None)
-    vecs = vecs[:, order]
-    for k in range(vecs.shape[1]):
-        a = np.abs(vecs[:, k])
-        j = int(np.nonzero(a >= a.max() * (1 - 1e-12))[0][0])
-        if vecs[j, k] < 0:
-            vecs[:, k] = -vecs[:, k]
-    return Components(list(names), vals, vecs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
     return long_df
 
 
+def with_all_features(found: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """A row for each of ``cols``: those without any value get n = 0 and nulls."""
+    names = found.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
+    rest = [F.coalesce("n", F.lit(0).cast("bigint")).alias("n") if c == "n" else F.col(c) for c in found.columns if c != "feature"]
+    return names.join(found, "feature", "left").select("feature", *rest)
+
+
 def table_shape(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """Row count and column count of a table."""
     out = df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(len(df.columns)))
@@ -81,32 +89,29 @@ def missing_counts(df: DataFrame, cols: Sequence[str] | None = None, with_rows:
 
 
 def _typed_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Unpivot any columns into (column_name, num double, txt string), missing values dropped.
+    """Unpivot any columns into (column_name, whole bigint, num double, txt string), missing values dropped.
 
-    Numbers and timestamps land in ``num`` (timestamps as epoch microseconds)
-    so they compare as numbers; everything else lands in ``txt`` and
-    compares exactly. NaN counts as missing.
+    Whole numbers and times (as microseconds) land in ``whole``, floating ones
+    in ``num`` and everything else in ``txt``, so that each kind compares
+    exactly. NaN counts as missing.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    numeric = [c for c in cols if isinstance(types[c], T.NumericType)]
-    temporal = [c for c in cols if isinstance(types[c], (T.TimestampType, T.TimestampNTZType, T.DateType))]
-    strings = [c for c in cols if c not in numeric and c not in temporal]
-    parts = []
-    if numeric or temporal:
-        exprs = [nan_to_null(qcol(c).cast("double")).alias(c) for c in numeric]
-        exprs += [F.unix_micros(qcol(c).cast("timestamp")).cast("double").alias(c) for c in temporal]
-        parts.append(unpivot(df.select(*exprs), [], numeric + temporal, "column_name", "num")
-                     .filter(F.col("num").isNotNull())
-                     .select("column_name", "num", F.lit(None).cast("string").alias("txt")))
-    if strings:
-        parts.append(unpivot(df.select(*[qcol(c).cast("string").alias(c) for c in strings]),
-                             [], strings, "column_name", "txt")
-                     .filter(F.col("txt").isNotNull())
-                     .select("column_name", F.lit(None).cast("double").alias("num"), "txt"))
-    seen = parts[0]
-    for p in parts[1:]:
-        seen = seen.unionByName(p)
-    return seen
+    kinds: dict[str, dict] = {"whole": {}, "num": {}, "txt": {}}
+    for c in cols:
+        if isinstance(types[c], T.IntegralType):
+            kinds["whole"][c] = qcol(c).cast("bigint")
+        elif isinstance(types[c], (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            kinds["whole"][c] = F.unix_micros(qcol(c).cast("timestamp"))
+        elif isinstance(types[c], (T.FloatType, T.DoubleType)):
+            kinds["num"][c] = nan_to_null(qcol(c).cast("double"))
+        else:
+            kinds["txt"][c] = qcol(c).cast("string")
+    empty = {"whole": "bigint", "num": "double", "txt": "string"}
+    parts = [unpivot(df.select(*[e.alias(c) for c, e in found.items()]), [], list(found), "column_name", kind)
+             .filter(F.col(kind).isNotNull())
+             .select("column_name", *[F.col(kind) if k == kind else F.lit(None).cast(t).alias(k) for k, t in empty.items()])
+             for kind, found in kinds.items() if found]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _with_all_columns(df: DataFrame, found: DataFrame, cols: Sequence[str], value: str) -> DataFrame:
@@ -137,7 +142,7 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd
     """
     cols = list(cols) if cols is not None else df.columns
     found = _typed_long(df, cols).groupBy("column_name").agg(
-        F.approx_count_distinct(F.xxhash64("num", "txt"), rsd).alias("n_distinct_approx"))
+        F.approx_count_distinct(F.xxhash64("whole", "num", "txt"), rsd).alias("n_distinct_approx"))
     return _with_all_columns(df, found, cols, "n_distinct_approx")
 
 
@@ -220,9 +225,9 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.when(F.count("value") >= 2, F.stddev_samp("value")).alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     quarts = exact_quantiles(long_df, ["feature"], "value", [0.25, 0.5, 0.75])
-    return moments.join(quarts, "feature").select(
+    return with_all_features(moments.join(quarts, "feature").select(
         "feature", "n", "mean", "std", "min",
-        F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max")
+        F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max"), cols)
 
 
 def approx_describe(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
@@ -237,9 +242,9 @@ def approx_describe(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -
         F.min("value").alias("min"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("__q"),
         F.max("value").alias("max"))
-    return agg.select("feature", "n", "mean", "min",
+    return with_all_features(agg.select("feature", "n", "mean", "min",
                       F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                      F.col("__q")[2].alias("q3"), "max")
+                      F.col("__q")[2].alias("q3"), "max"), cols)
 
 
 def head(df: DataFrame, order_by: str | Sequence[str], n: int = 5) -> DataFrame:

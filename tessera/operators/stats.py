@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,34 +21,47 @@ from tessera.operators.matrix import Moments, moments, variance_inflation
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, each over its pairwise complete rows.
 
-    Each row is expanded into one (pair, a, b) entry per unordered pair
-    with both values present; a grouped aggregation with partial
-    (map-side) combining then yields count, covariance and both variances
-    per pair, so only one small row per pair and task is shuffled. r is
-    null for a constant column or fewer than two rows, and 1 on the
-    diagonal when defined. Output: (feature_a, feature_b, r).
+    Each task multiplies whole batches of centred values, with zeros for
+    missing ones, and hands on one small row per pair: its count, sums,
+    products and the range of one column where the other is present. r is
+    null for a column that is constant there or fewer than two rows, and 1 on
+    the diagonal when defined. Output: (feature_a, feature_b, r).
     """
-    cols = list(cols)
+    cols, p = list(cols), len(cols)
     x = [nan_to_null(qcol(c).cast("double")) for c in cols]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), x[i].alias("a"), x[j].alias("b"))
-                        for i, j in pairs])
-    long_df = df.select(F.inline(entries)).filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-    agg = long_df.groupBy("i", "j").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop("a", "b").alias("c"),
-        F.var_pop("a").alias("va"), F.var_pop("b").alias("vb"))
-    spark = df.sparkSession
-    grid = spark.createDataFrame([(i, j, cols[i], cols[j]) for i, j in pairs],
-                                 "i int, j int, fa string, fb string")
-    joined = grid.join(agg, ["i", "j"], "left")
-    ok = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
-    raw = F.try_divide(F.col("c"), F.sqrt(F.col("va") * F.col("vb")))
-    r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)) \
-        .when(ok, F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
-    both = F.array(F.struct(F.col("fa").alias("feature_a"), F.col("fb").alias("feature_b")),
-                   F.struct(F.col("fb").alias("feature_a"), F.col("fa").alias("feature_b")))
-    sides = F.when(F.col("i") == F.col("j"), F.slice(both, 1, 1)).otherwise(both)
-    return joined.select(r.alias("r"), F.inline(sides)).select("feature_a", "feature_b", "r")
+    means = df.agg(*[F.avg(c) for c in x]).first()
+    values = df.select(*[(c - F.lit(float(m or 0.0))).alias(f"c{i}") for i, (c, m) in enumerate(zip(x, means))])
+    names = ["n", "x", "xx", "xy", "lo", "hi"]
+
+    def products(batches):
+        total = np.zeros((4, p, p))
+        low, high = np.full((p, p), np.inf), np.full((p, p), -np.inf)
+        for batch in batches:
+            rows = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], axis=1)
+            there = ~np.isnan(rows)
+            filled, mask = np.where(there, rows, 0.0), there.astype(float)
+            total += np.stack([mask.T @ mask, filled.T @ mask, (filled ** 2).T @ mask, filled.T @ filled])
+            for j in range(p):  # each column where column j is present
+                beside = rows[there[:, j]]
+                if len(beside):
+                    low[:, j] = np.fmin(low[:, j], np.fmin.reduce(beside))
+                    high[:, j] = np.fmax(high[:, j], np.fmax.reduce(beside))
+        i, j = np.divmod(np.arange(p * p), p)
+        columns = [pa.array(i), pa.array(j), *(pa.array(t.ravel()) for t in (*total, low, high))]
+        yield pa.RecordBatch.from_arrays(columns, names=["i", "j", *names])
+
+    parts = values.mapInArrow(products, "i bigint, j bigint, " + ", ".join(f"{n} double" for n in names))
+    sums = parts.groupBy("i", "j").agg(*[F.sum(n).alias(n) for n in names[:4]], F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    other = sums.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("x").alias("y"), F.col("xx").alias("yy"),
+                        F.col("lo").alias("y_lo"), F.col("hi").alias("y_hi"))
+    both = sums.join(other, ["i", "j"])
+    n = F.col("n")
+    spread = (F.col("xx") - F.col("x") ** 2 / n) * (F.col("yy") - F.col("y") ** 2 / n)
+    raw = F.try_divide(F.col("xy") - F.col("x") * F.col("y") / n, F.sqrt(spread))
+    ok = (n >= 2) & (F.col("lo") < F.col("hi")) & (F.col("y_lo") < F.col("y_hi"))
+    r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(ok, F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
+    label = F.array(*[F.lit(c) for c in cols])
+    return both.select(label[F.col("i")].alias("feature_a"), label[F.col("j")].alias("feature_b"), r.alias("r"))
 
 
 def correlation_pairs(corr: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -82,10 +97,11 @@ def anova_f(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     F and p are null when the within-group sum of squares is 0 or fewer
     than two classes are present.
     """
-    from tessera.operators.profile import to_long
+    from tessera.operators.profile import to_long, with_all_features
     long_df = to_long(df.filter(qcol(label).isNotNull()), cols, ids=[label])
     groups = long_df.groupBy("feature", qcol(label).alias("__class")).agg(
-        F.count("value").alias("nk"), F.avg("value").alias("mk"), F.var_pop("value").alias("vk"))
+        F.count("value").alias("nk"), F.avg("value").alias("mk"),
+        F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.var_pop("value")).alias("vk"))
     w = Window.partitionBy("feature")
     grand = F.sum(F.col("nk") * F.col("mk")).over(w) / F.sum("nk").over(w)
     terms = groups.withColumn("__grand", grand)
@@ -99,7 +115,7 @@ def anova_f(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     f = F.when(ok, (F.col("ssb") / d1) / (F.col("ssw") / d2))
     out = per.withColumn("f", f)
     p = F.when(F.col("f").isNotNull(), regularized_beta(d2 / (d2 + d1 * F.col("f")), d2 / 2.0, d1 / 2.0))
-    return out.select("feature", F.col("n").cast("bigint"), "f", p.alias("p_value"))
+    return with_all_features(out.select("feature", F.col("n").cast("bigint"), "f", p.alias("p_value")), cols)
 
 
 def point_biserial(df: DataFrame, cols: Sequence[str], index_col: str) -> DataFrame:
@@ -109,19 +125,20 @@ def point_biserial(df: DataFrame, cols: Sequence[str], index_col: str) -> DataFr
     value. p = I(1 − r²; (n − 2)/2, 1/2). r and p are null for a constant
     column or fewer than three rows.
     """
-    from tessera.operators.profile import to_long
+    from tessera.operators.profile import to_long, with_all_features
     long_df = to_long(df.filter(qcol(index_col).isNotNull()), cols, ids=[index_col])
     y = qcol(index_col).cast("double")
     agg = long_df.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.covar_pop("value", y).alias("c"),
-        F.var_pop("value").alias("vx"), F.var_pop(y).alias("vy"))
+        F.when(F.min("value") < F.max("value"), F.var_pop("value")).alias("vx"),
+        F.when(F.min(y) < F.max(y), F.var_pop(y)).alias("vy"))
     ok = (F.col("n") >= 3) & (F.col("vx") > 0) & (F.col("vy") > 0)
     r = F.when(ok, F.least(F.greatest(F.try_divide(F.col("c"), F.sqrt(F.col("vx") * F.col("vy"))),
                                       F.lit(-1.0)), F.lit(1.0)))
     out = agg.withColumn("r", r)
     p = F.when(F.col("r").isNotNull(),
                regularized_beta(1 - F.col("r") * F.col("r"), (F.col("n") - 2) / 2.0, F.lit(0.5)))
-    return out.select("feature", F.col("n").cast("bigint"), "r", p.alias("p_value"))
+    return with_all_features(out.select("feature", F.col("n").cast("bigint"), "r", p.alias("p_value")), cols)
 
 
 def rank_features(anova: DataFrame, biserial: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import CLASSES, month_start
+from tessera.functions import CLASSES
 from tessera.operators import evaluate as EV
 from tessera.plans.common import truth_by_id
 from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE
-from tessera.sources import read_table
+from tessera.sources import materialize, new_location, read_table
 
 SCORE_COLUMNS = {c: f"score_{c.lower()}" for c in CLASSES}
 
@@ -87,7 +87,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model: copies, unknown students, missing labels, predictions and scores."""
+    """Per model: copies, unknown students, missing labels, predictions and scores.
+
+    The table is written to the shared folder before it is returned, so it is
+    there when the evaluation starts.
+    """
     raw = read_table(spark, data_dir, "outcome_forecasts")
     per_model_rows = raw.groupBy("model").agg(F.count(F.lit(1)).alias("n_rows"))
     unique = raw.dropDuplicates(["forecast_id"])
@@ -103,17 +107,10 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("predicted").isNull()).alias("n_null_predicted"),
         F.count_if(any_null_score).alias("n_null_scores"),
         F.count_distinct(F.when(F.col("truth").isNotNull(), F.col("id"))).alias("n_students"))
-    return per_model_rows.join(stats, "model").select(
+    coverage = per_model_rows.join(stats, "model").select(
         "model", "n_rows", (F.col("n_rows") - F.col("n_unique")).alias("n_copies"),
         "n_unknown_id", "n_no_label", "n_null_predicted", "n_null_scores", "n_students")
-
-
-def monthly_accuracy(scored: DataFrame) -> DataFrame:
-    """(model, month, n, n_correct, accuracy) over counted forecasts."""
-    return scored.groupBy("model", month_start(F.col("scored_at")).alias("month")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("predicted") == F.col("truth")).alias("n_correct")) \
-        .withColumn("accuracy", F.col("n_correct") / F.col("n"))
+    return materialize(spark, coverage, new_location(spark, "forecast_coverage"))
 
 
 # ---------------------------------------------------------------- equivalent SQL

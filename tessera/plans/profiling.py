@@ -101,11 +101,6 @@ def multilevel_categoricals(df: DataFrame, categorical) -> list[str]:
     return [c for c in categorical if counts.get(c, 0) > BINARY_LEVELS]
 
 
-def binary_categoricals(df: DataFrame, categorical) -> list[str]:
-    counts = {r.column_name: r.n_distinct for r in P.distinct_counts(df, list(categorical)).collect()}
-    return [c for c in categorical if counts.get(c, 0) <= BINARY_LEVELS]
-
-
 def class_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """P(outcome | category) for every categorical with more than two levels."""
     roles = load_roles(spark, data_dir)
@@ -166,8 +161,7 @@ def dropout_rate_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.count_if(F.col("label") == c).alias(f"__{c}") for c in CLASSES])
     names = read_table(spark, data_dir, "code_labels").filter(F.col("field") == "course") \
         .select(F.col("code").alias("course"), F.col("label").alias("course_label"))
-    # The dictionary is a fixed list of codes, one row per (field, code).
-    return per_course.join(F.broadcast(names), "course", "left").select(
+    return per_course.join(names, "course", "left").select(
         "course", "course_label", "n",
         *[(F.col(f"__{c}") / F.col("n")).alias(f"{c.lower()}_rate") for c in CLASSES])
 

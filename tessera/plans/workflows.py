@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import CLASSES
+from tessera.functions import CLASSES, class_index
 from tessera.operators import distributions as D
 from tessera.operators import evaluate as EV
 from tessera.operators import features as FT
@@ -138,15 +138,19 @@ def workflow_encoded(spark: SparkSession, data_dir: str, out_dir: str | None = N
     enc_cols = numeric + encoder.encoded_columns()
     tr_enc = materialize(spark, prepare(train).select("id", "label", *enc_cols), f"{study.location}/train_encoded")
     ho_enc = prepare(holdout).select("id", "label", *enc_cols)
-    study.tables["vif"] = vif_table(spark, moments(tr_enc, enc_cols))
+    collinearity = moments(tr_enc, enc_cols)
+    study.tables["correlation_matrix"] = correlation_table(spark, collinearity)
+    study.tables["vif"] = vif_table(spark, collinearity)
     pca = R.fit_pca(tr_enc, enc_cols, scale=False)
     study.tables["explained_variance"] = pca.explained_variance(spark, 3)
     names, tr, ho = _component_frames(pca, 3, tr_enc, ho_enc)
     tr = FT.with_balanced_weights(tr, "label")
+    forest = M.random_forest(tr, names, "label", weight="weight")
+    study.tables["forest_importance"] = M.feature_importance(spark, forest)
     preds = {
         "logistic": M.logistic_regression(tr, names, "label", weight="weight").predict(ho, keep=["id", "label"]),
         "decision_tree": M.decision_tree(tr, names, "label", weight="weight").predict(ho, keep=["id", "label"]),
-        "random_forest": M.random_forest(tr, names, "label", weight="weight").predict(ho, keep=["id", "label"]),
+        "random_forest": forest.predict(ho, keep=["id", "label"]),
     }
     comparison = _evaluate(spark, study, preds, with_roc=True)
     return _save(spark, study, comparison)
@@ -168,14 +172,17 @@ def workflow_ranked(spark: SparkSession, data_dir: str, out_dir: str | None = No
                          f"{study.location}/train_encoded")
     ho_enc = scaler.transform(encoder.transform(holdout, fill_unseen=True), enc_cols).select("id", "label", *enc_cols)
 
-    from tessera.functions import class_index
-    anova = ST.anova_f(tr_enc, enc_cols, "label")
-    biserial = ST.point_biserial(tr_enc.withColumn("__y", class_index(F.col("label"))), two, "__y")
+    # Features of more than two values are ranked by ANOVA, all others by their correlation with the class.
+    levels = {row["column_name"]: row["n_distinct"] for row in distinct_counts(tr_enc, enc_cols).collect()}
+    several = [c for c in enc_cols if levels[c] > 2]
+    anova = ST.anova_f(tr_enc, several, "label")
+    biserial = ST.point_biserial(tr_enc.withColumn("__y", class_index(F.col("label"))),
+                                 [*two, *(c for c in enc_cols if levels[c] <= 2)], "__y")
     ranking = ST.rank_features(anova, biserial)
     study.tables["feature_ranking"] = ranking
     top = [r.feature for r in ST.top_features(ranking.filter(F.col("method") == "anova"), "score", k=9,
                                               exclude_substrings=RATE_MARKERS).collect()]
-    long_df = to_long(tr_enc, top, ids=["label"]).withColumnRenamed("label", "class")
+    long_df = to_long(tr_raw, top, ids=["label"]).withColumnRenamed("label", "class")
     study.tables["class_distribution"] = D.class_distribution(long_df, ["feature", "class"], points=100)
     collinearity = moments(tr_enc, enc_cols)
     study.tables["correlation_matrix"] = correlation_table(spark, collinearity)
@@ -185,6 +192,7 @@ def workflow_ranked(spark: SparkSession, data_dir: str, out_dir: str | None = No
     study.tables["explained_variance"] = pca.explained_variance(spark, k)
     loadings = pca.loadings(spark, k)
     study.tables["pca_loadings"] = loadings
+    study.tables["top_loadings"] = R.top_loadings(loadings)
     study.tables["pca_feature_importance"] = R.loading_importance(loadings)
     names, tr, ho = _component_frames(pca, k, tr_enc, ho_enc)
     tr = FT.with_balanced_weights(tr, "label")

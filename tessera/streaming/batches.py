@@ -1,23 +1,19 @@
 """Keyed upserts of daily landing batches with a commit log.
 
-The labelled records land in daily batches (UTC dates of ``ingested_at``)
-and are merged into a target keyed by ``id`` in date order. A commit
-writes only the batch's per-id summary (a delta, sized like the batch,
-not like the target) and then a marker naming the delta and its dates.
-Every few commits the deltas are folded into a new compacted base, so a
-read touches at most that many deltas. The current target is the base
-plus the deltas committed after it, folded by one grouped aggregation.
-
-A run resumes after the last marker: a stop at any point loses nothing,
-files written without a marker are never read, and dates already
-committed are never applied again, so replaying a batch changes nothing.
+The labelled records land in daily batches (UTC dates of ``ingested_at``). Each
+day is summed up per id in a delta of its own, and a commit record says how many
+rows the day had and where its delta lies. A run compares the days of the source
+with the records and merges only those that are new or have grown since, all from
+one scan. A day that grows gets a new delta in place of the old one, so late rows
+count and no day counts twice.
+
+A stop at any point loses nothing: files without a record are never read, and the
+next run takes up the days that have none. The keyed table is the fold of each
+day's last delta.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,48 +21,24 @@ from pyspark.sql import functions as F
 
 from tessera.sources import new_location, read_table
 
-# Landing days per commit. One is the strict day-by-day cadence; a backfill
-# of many pending days may take several per commit with the same result.
-DATES_PER_COMMIT = 90
-# Commits between compactions of the deltas into a new base.
-COMMITS_PER_BASE = 8
-
+COMMIT_SCHEMA = "run int, day date, n_rows bigint, delta string"
 TARGET_SCHEMA = "id bigint, first_ingested_at timestamp, last_ingested_at timestamp, versions int, target string"
 
 
-@dataclass
-class MergeLog:
-    """Deltas, compacted bases and commit markers under one folder.
-
-    Data paths carry a fresh token, so a retry after a crash never meets
-    files of the failed attempt.
-    """
-
-    root: str
-
-    def delta_path(self, seq: int) -> str:
-        return f"{self.root}/deltas/d{seq:08d}-{uuid.uuid4().hex}"
-
-    def base_path(self, seq: int) -> str:
-        return f"{self.root}/bases/b{seq:08d}-{uuid.uuid4().hex}"
-
-    def marker_path(self, seq: int) -> str:
-        return f"{self.root}/commits/c{seq:08d}"
-
-
-def _committed(spark: SparkSession, log: MergeLog) -> list[dict]:
+def commits(spark: SparkSession, root: str) -> DataFrame:
+    """The last commit record of each day: (run, day, n_rows, delta)."""
     try:
-        rows = spark.read.option("recursiveFileLookup", "true").text(f"{log.root}/commits").collect()
+        records = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/commits")
     except Exception as err:  # nothing committed yet
         if "PATH_NOT_FOUND" in str(err):
-            return []
+            return spark.createDataFrame([], COMMIT_SCHEMA)
         raise
-    return sorted((json.loads(r.value) for r in rows), key=lambda m: m["seq"])
+    return records.groupBy("day").agg(F.max(F.struct("run", "n_rows", "delta")).alias("last")).select("last.run", "day", "last.n_rows", "last.delta")
 
 
-def batch_summary(rows: DataFrame) -> DataFrame:
-    """Per id within a set of batches: first and last version, distinct versions, winning label."""
-    return rows.groupBy("id").agg(
+def batch_summary(rows: DataFrame, *by: str) -> DataFrame:
+    """Per id (and ``by``) within a set of batches: first and last version, distinct versions, winning label."""
+    return rows.groupBy(*by, "id").agg(
         F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"),
         F.count_distinct("ingested_at").cast("int").alias("versions"),
         F.max_by("target", "ingested_at").alias("target"))
@@ -87,64 +59,42 @@ def fold(parts: list[DataFrame]) -> DataFrame:
         F.max_by("target", "last_ingested_at").alias("target"))
 
 
-def current_target(spark: SparkSession, commits: list[dict]) -> DataFrame:
-    """The target as of the last commit: the latest base plus later deltas."""
-    base_at = max((i for i, m in enumerate(commits) if m.get("base")), default=None)
-    parts = [spark.read.parquet(commits[base_at]["base"])] if base_at is not None else []
-    start = base_at + 1 if base_at is not None else 0
-    parts += [spark.read.parquet(m["delta"]) for m in commits[start:]]
-    if not parts:
+def current_target(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed table as of the last commit: one row per id."""
+    runs: dict[str, list] = {}
+    for row in commits(spark, root).collect():  # a row for each day
+        runs.setdefault(row["delta"], []).append(row["day"])
+    if not runs:
         return spark.createDataFrame([], TARGET_SCHEMA)
-    return parts[0] if len(parts) == 1 else fold(parts)
+    return fold([spark.read.parquet(path).filter(F.col("day").isin(days)).drop("day") for path, days in runs.items()])
 
 
-def merge_batches(spark: SparkSession, source: DataFrame, root: str,
-                  dates_per_commit: int = DATES_PER_COMMIT, commits_per_base: int = COMMITS_PER_BASE,
-                  stop_after: int | None = None) -> DataFrame:
-    """Merge the daily batches of ``source`` into the target under ``root``.
+def merge_batches(spark: SparkSession, source: DataFrame, root: str, stop_after: int | None = None) -> DataFrame:
+    """Merge the daily batches of ``source`` into the keyed table under ``root`` and return that table.
 
-    Resumes after the last commit marker found under ``root``.
-    ``stop_after`` ends the run after that many commits (to stop and
-    restart on purpose). Returns the target as of the last commit.
+    ``stop_after`` ends the run after that many days (to stop and restart on
+    purpose).
     """
-    log = MergeLog(root)
-    done = _committed(spark, log)
-    applied = {d for m in done for d in m["dates"]}
-    dated = source.withColumn("__date", F.to_date("ingested_at"))
-    dates = [r[0].isoformat() for r in dated.select("__date").distinct().orderBy("__date").collect()]
-    pending = [d for d in dates if d not in applied]
-    step = max(1, dates_per_commit)
-    for n, start in enumerate(range(0, len(pending), step)):
-        if stop_after is not None and n >= stop_after:
-            break
-        chunk = pending[start:start + step]
-        seq = done[-1]["seq"] + 1 if done else 1
-        rows = dated.filter(F.col("__date").between(F.lit(chunk[0]).cast("date"), F.lit(chunk[-1]).cast("date")))
-        delta = log.delta_path(seq)
-        batch_summary(rows).write.mode("errorifexists").parquet(delta)
-        marker = {"seq": seq, "dates": chunk, "delta": delta, "base": None}
-        since_base = len(done) - max((i for i, m in enumerate(done) if m.get("base")), default=-1)
-        if since_base >= commits_per_base:
-            base = log.base_path(seq)
-            current_target(spark, done + [marker]).write.mode("errorifexists").parquet(base)
-            marker["base"] = base
-        spark.createDataFrame([(json.dumps(marker),)], "value string").coalesce(1) \
-            .write.mode("errorifexists").text(log.marker_path(seq))
-        done.append(marker)
-    return current_target(spark, done)
+    dated = source.withColumn("day", F.to_date("ingested_at"))
+    done = {row["day"]: row for row in commits(spark, root).collect()}
+    counts = {row["day"]: row["count"] for row in dated.groupBy("day").count().collect()}
+    pending = sorted(day for day, count in counts.items() if day not in done or done[day]["n_rows"] != count)[:stop_after]
+    if pending:
+        run = max((row["run"] for row in done.values()), default=0) + 1
+        delta = new_location(spark, "deltas", root)
+        # The range reaches the scan as a filter; the days themselves decide.
+        span = F.col("ingested_at").between(F.lit(str(pending[0])).cast("timestamp"), F.date_add(F.lit(pending[-1]), 1).cast("timestamp"))
+        batch_summary(dated.filter(span & F.col("day").isin(pending)), "day").repartition("day").write.partitionBy("day").parquet(delta)
+        records = spark.createDataFrame([(run, day, counts[day], delta) for day in pending], COMMIT_SCHEMA)
+        records.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    return current_target(spark, root)
 
 
 def merge_enrollment_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Upsert the labelled records into a keyed table in landing-day order.
-
-    Commits take up to ``DATES_PER_COMMIT`` pending days each, so a backfill
-    of years of days runs as about a dozen commits; the daily run of a live
-    feed finds one pending day and commits it alone.
-    """
+    """Upsert the labelled records into a keyed table by landing day. Passing an earlier ``work_dir`` resumes it."""
     root = work_dir or new_location(spark, "merge_enrollment_batches")
     source = read_table(spark, data_dir, "enrollments").select("id", "target", "ingested_at")
-    return merge_batches(spark, source, root).select(
-        "id", "first_ingested_at", "last_ingested_at", "versions", "target")
+    return merge_batches(spark, source, root).select("id", "first_ingested_at", "last_ingested_at", "versions", "target")
 
 
 # ---------------------------------------------------------------- equivalent SQL

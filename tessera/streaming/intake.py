@@ -23,7 +23,7 @@ from tessera.operators.versions import latest_per_key
 from tessera.plans.common import load_roles, truth_by_id
 from tessera.plans.curation import DOUBLE_FEATURES, rule_violations
 from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE
-from tessera.sources import APPLICANTS_SCHEMA, ENROLLMENTS_SCHEMA, FORECASTS_SCHEMA, new_location, read_table
+from tessera.sources import APPLICANTS_SCHEMA, ENROLLMENTS_SCHEMA, FORECASTS_SCHEMA, materialize, new_location, read_table
 
 # A record landing more than this long after submission is late.
 LATE_AFTER = "14 days"
@@ -81,23 +81,24 @@ def stream_weekly_intake(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Applications per course and submission week, counting each student
     once by its first-landed version; late landings are counted apart.
 
-    A streaming aggregation keeps, per id in the state store, the version
-    with the smallest ``ingested_at`` seen so far (``min_by``), and emits
-    the ids it updated in each micro-batch. The emitted rows are logged
-    with their batch id; per id the earliest logged version is the first
-    landing, even if versions land out of order. Returns
-    (course, week_start, n, n_late). Passing the ``work_dir`` of an earlier
-    run resumes it.
+    Each micro-batch logs the first-landed version of each of its ids with its
+    batch id, so the stream keeps no state; per id the earliest logged version
+    is the first landing, even if versions land out of order. Returns
+    (course, week_start, n, n_late). Passing the ``work_dir`` of an earlier run
+    resumes it.
     """
     run = StreamRun(work_dir or new_location(spark, "stream_weekly_intake"))
     src = landing_stream(spark, data_dir, ENROLLMENTS_SCHEMA, pattern)
     version = F.struct(
         F.col("ingested_at"), F.col("course"), week_start(F.col("submitted_at")).alias("week_start"),
         (F.col("ingested_at") > F.col("submitted_at") + F.expr(f"INTERVAL {LATE_AFTER}")).alias("late"))
-    firsts = src.groupBy("id").agg(F.min_by(version, F.col("ingested_at")).alias("first")) \
-        .select("id", "first.*")
     log = run.output("first_landings")
-    _run(firsts.writeStream.outputMode("update").foreachBatch(_append_tagged(log)), run)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.groupBy("id").agg(F.min_by(version, F.col("ingested_at")).alias("first")).select("id", "first.*")
+        _append_tagged(log)(firsts, batch_id)
+
+    _run(src.writeStream.foreachBatch(sink), run)
     schema = "id bigint, ingested_at timestamp, course int, week_start date, late boolean, batch_id bigint"
     logged = _read_tagged(spark, log, T._parse_datatype_string(schema))
     per_id = logged.groupBy("id").agg(F.min_by(F.struct("course", "week_start", "late"), "ingested_at")
@@ -112,26 +113,22 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str, work_dir: str |
                              pattern: str = "outcome_forecasts.parquet") -> DataFrame:
     """Monthly accuracy per forecast model, kept current as forecasts land.
 
-    Forecast copies are dropped by a streaming deduplication on
-    ``forecast_id``; truth comes from a stream-static join with the latest
-    labelled records. The running aggregate is emitted in complete mode and
-    each batch's snapshot is written with its batch id; the newest
-    snapshot is the result.
+    The stream logs the forecasts themselves; copies, also those of a replayed
+    batch, count once when the log is read, and the truth is joined then. So a
+    label that lands after its forecast still counts, and neither order nor
+    restarts matter. The result is written next to the log.
     """
     run = StreamRun(work_dir or new_location(spark, "stream_forecast_accuracy"))
-    forecasts = landing_stream(spark, data_dir, FORECASTS_SCHEMA, pattern).dropDuplicates(["forecast_id"])
-    truth = truth_by_id(spark, data_dir)
-    counted = forecasts.join(truth, "id").filter(F.col("truth").isNotNull() & F.col("predicted").isNotNull())
-    running = counted.groupBy("model", month_start(F.col("scored_at")).alias("month")).agg(
+    columns = ["forecast_id", "id", "model", "predicted", "scored_at"]
+    log = run.output("forecasts")
+    _run(landing_stream(spark, data_dir, FORECASTS_SCHEMA, pattern).select(*columns).writeStream.foreachBatch(_append_tagged(log)), run)
+    schema = "forecast_id bigint, id bigint, model string, predicted string, scored_at timestamp, batch_id bigint"
+    forecasts = _read_tagged(spark, log, T._parse_datatype_string(schema)).dropDuplicates(["forecast_id"])
+    counted = forecasts.join(truth_by_id(spark, data_dir), "id").filter(F.col("truth").isNotNull() & F.col("predicted").isNotNull())
+    monthly = counted.groupBy("model", month_start(F.col("scored_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col("truth")).alias("n_correct"))
-    snapshots = run.output("snapshots")
-    _run(running.writeStream.outputMode("complete").foreachBatch(_append_tagged(snapshots)), run)
-    schema = "model string, month date, n bigint, n_correct bigint, batch_id bigint"
-    tagged = _read_tagged(spark, snapshots, T._parse_datatype_string(schema))
-    newest = tagged.agg(F.max("batch_id").alias("__b"))
-    latest = tagged.join(newest, tagged.batch_id == newest.__b).drop("__b", "batch_id")
-    return latest.withColumn("accuracy", F.col("n_correct") / F.col("n")) \
-        .select("model", "month", "n", "n_correct", "accuracy")
+    return materialize(spark, monthly.withColumn("accuracy", F.col("n_correct") / F.col("n")),
+                       new_location(spark, "accuracy", run.output("results")))
 
 
 # --------------------------------------------------------------- applicant scoring

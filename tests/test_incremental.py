@@ -31,16 +31,16 @@ def test_latest_per_key_keeps_greatest_version(spark):
 def test_merge_resumes_after_stop_and_ignores_replays(spark, sf_small, scratch):
     source = _rows(spark, sf_small)
     root = f"{scratch}/merge"
-    partial = batches.merge_batches(spark, source, root, dates_per_commit=100, commits_per_base=2, stop_after=3)
+    partial = batches.merge_batches(spark, source, root, stop_after=300)
     assert partial.count() < source.select("id").distinct().count()
-    resumed = batches.merge_batches(spark, source, root, dates_per_commit=100, commits_per_base=2)
-    one_go = batches.merge_batches(spark, source, f"{scratch}/one_go", dates_per_commit=365)
+    resumed = batches.merge_batches(spark, source, root)
+    one_go = batches.merge_batches(spark, source, f"{scratch}/one_go")
     assert_same_rows(resumed.toPandas().sort_values("id").reset_index(drop=True),
                      one_go.toPandas().sort_values("id").reset_index(drop=True))
     want = duck(sf_small).sql(batches.MERGE_ENROLLMENT_BATCHES_SQL).df()
     assert_same_rows(resumed.select("id", "first_ingested_at", "last_ingested_at", "versions", "target").toPandas(),
                      want)
-    replayed = batches.merge_batches(spark, source, root, dates_per_commit=1)
+    replayed = batches.merge_batches(spark, source, root)
     assert replayed.exceptAll(resumed).count() == 0 and resumed.exceptAll(replayed).count() == 0
 
 
@@ -54,6 +54,17 @@ def test_fold_of_daily_deltas_equals_one_summary(spark, sf_small):
     assert folded.exceptAll(whole).count() == 0 and whole.exceptAll(folded).count() == 0
 
 
+def test_merge_takes_missing_days_and_late_rows(spark, scratch):
+    day = lambda n, hour=0: dt.datetime(2024, 1, n, hour)
+    rows = [(i, f"v{n}", day(n)) for n in range(1, 6) for i in (1, 2)]
+    frame = lambda kept: spark.createDataFrame(kept, "id long, target string, ingested_at timestamp")
+    root = f"{scratch}/merge"
+    batches.merge_batches(spark, frame([r for r in rows if r[2].day in (1, 3, 4)]), root)
+    late = [*rows, (3, "new", day(4, 5)), (1, "last", day(5, 9))]  # days 2 and 5 and more rows of day 4 land later
+    got = batches.merge_batches(spark, frame(late), root).collect()
+    assert {(r["id"], r["versions"], r["target"]) for r in got} == {(1, 6, "last"), (2, 5, "v5"), (3, 1, "new")}
+
+
 def _land(spark, df, staging: str, landing: str, name: str) -> None:
     """Write ``df`` as one Parquet file and move it into the landing folder under ``name``."""
     df.coalesce(1).write.parquet(staging)
@@ -77,3 +88,17 @@ def test_weekly_intake_stream_survives_restart(spark, sf_small, scratch):
     assert_same_rows(resumed.toPandas(), want)
     again = intake.stream_weekly_intake(spark, landing, work, pattern="*.parquet")
     assert_same_rows(again.toPandas(), want)
+
+
+def test_forecast_accuracy_counts_labels_that_land_later(spark, sf_small, scratch):
+    forecasts, labels = read_table(spark, sf_small, "outcome_forecasts"), read_table(spark, sf_small, "enrollments")
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    half = F.pmod("forecast_id", F.lit(2)) == 0
+    _land(spark, forecasts.filter(half), f"{scratch}/s1", landing, "part1.parquet")
+    os.makedirs(f"{landing}/enrollments.parquet")
+    _land(spark, labels.filter("id % 3 = 0"), f"{scratch}/s2", f"{landing}/enrollments.parquet", "a.parquet")
+    intake.stream_forecast_accuracy(spark, landing, work, pattern="part*.parquet")
+    _land(spark, forecasts.filter(~half), f"{scratch}/s3", landing, "part2.parquet")
+    _land(spark, labels.filter("id % 3 <> 0"), f"{scratch}/s4", f"{landing}/enrollments.parquet", "b.parquet")
+    got = intake.stream_forecast_accuracy(spark, landing, work, pattern="part*.parquet").toPandas()
+    assert_same_rows(got, duck(sf_small).sql(intake.STREAM_FORECAST_ACCURACY_SQL).df())
