@@ -1,8 +1,9 @@
 """Keyed upserts of daily landing batches with a commit log.
 
 The labelled records land in daily batches (UTC dates of ``ingested_at``). Each
-day is summed up per id in a delta of its own, and a commit record says how many
-rows the day had and where its delta lies. A run compares the days of the source
+day is summed up per id in a delta, and a commit record says how many rows the
+day had and which table its delta lies in; a table is sorted by day, so a day is
+read alone. A run compares the days of the source
 with the records and merges only those that are new or have grown since, all from
 one scan. A day that grows gets a new delta in place of the old one, so late rows
 count and no day counts twice.
@@ -84,7 +85,7 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str, stop_after:
         delta = new_location(spark, "deltas", root)
         # The range reaches the scan as a filter; the days themselves decide.
         span = F.col("ingested_at").between(F.lit(str(pending[0])).cast("timestamp"), F.date_add(F.lit(pending[-1]), 1).cast("timestamp"))
-        batch_summary(dated.filter(span & F.col("day").isin(pending)), "day").repartition("day").write.partitionBy("day").parquet(delta)
+        batch_summary(dated.filter(span & F.col("day").isin(pending)), "day").sort("day").write.parquet(delta)
         records = spark.createDataFrame([(run, day, counts[day], delta) for day in pending], COMMIT_SCHEMA)
         records.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return current_target(spark, root)
