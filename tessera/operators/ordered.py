@@ -37,14 +37,15 @@ def with_range_buckets(df: DataFrame, groups: Sequence[str], order_col: str, des
 
 def running_sums(df: DataFrame, groups: Sequence[str], order_col: str, sums: Mapping[str, str],
                  descending: bool = False, totals: Mapping[str, str] | None = None,
-                 buckets: int = BUCKETS) -> DataFrame:
+                 buckets: int = BUCKETS, keep_bucket: bool = False) -> DataFrame:
     """Add, per ``out: col`` of ``sums``, the sum of ``col`` over the rows of
     the group up to and including this one in ``order_col`` order, and per
     ``out: col`` of ``totals`` the group's total of ``col``.
 
     Rows with equal ``order_col`` values must not repeat within a group
     (count per distinct value first), so the order is total. Group keys
-    join by equality: give null group keys a value first.
+    join by equality: give null group keys a value first. ``keep_bucket``
+    leaves ``__bucket`` in the result for further work in order.
     """
     groups = list(groups)
     totals = dict(totals or {})
@@ -66,4 +67,4 @@ def running_sums(df: DataFrame, groups: Sequence[str], order_col: str, sums: Map
                      *[(F.col(f"__before_{c}") + F.sum(qcol(c)).over(inside)).alias(name)
                        for name, c in sums.items()],
                      *[F.col(f"__total_{c}").alias(name) for name, c in totals.items()])
-    return out.drop(BUCKET_COL)
+    return out if keep_bucket else out.drop(BUCKET_COL)

@@ -103,6 +103,11 @@ def quarantine_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate(spark, data_dir, "enrollments").quarantine
 
 
+def quarantine_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule broken by the latest version of an applicant record; these applicants aren't scored."""
+    return curate(spark, data_dir, "applicants").quarantine
+
+
 def curate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean applicant table summary: id, course, ingested_at and present feature count."""
     cur = curate(spark, data_dir, "applicants").curated
@@ -133,6 +138,9 @@ UNION ALL
 QUARANTINE_ENROLLMENTS_SQL = f"""WITH {_violations_sql('enrollments')}
 SELECT id, column_name, value, ingested_at FROM bad"""
 
+QUARANTINE_APPLICANTS_SQL = f"""WITH {_violations_sql('applicants')}
+SELECT id, column_name, value, ingested_at FROM bad"""
+
 CURATE_APPLICANTS_SQL = f"""WITH {_violations_sql('applicants')}
 SELECT id, course, ingested_at, (""" + " + ".join(
     f"(CASE WHEN {c} IS NULL OR isnan({c}::DOUBLE) THEN 0 ELSE 1 END)" for c in FEATURE_NAMES) + """)::INTEGER AS n_present

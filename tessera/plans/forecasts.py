@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from tessera.functions import CLASSES
 from tessera.operators import evaluate as EV
 from tessera.plans.common import truth_by_id
-from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE
+from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE, union_per_column
 from tessera.sources import materialize, new_location, read_table
 
 SCORE_COLUMNS = {c: f"score_{c.lower()}" for c in CLASSES}
+STUDENT_FLAGS = ("daytime_evening_attendance", "displaced", "educational_special_needs", "debtor",
+                 "tuition_fees_up_to_date", "gender", "scholarship_holder", "international")
 
 
 def unique_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,31 +88,54 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model: copies, unknown students, missing labels, predictions and scores.
+def forecast_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model misses dropouts or raises false alarms, for either value of each student flag.
 
-    The table is written to the shared folder before it is returned, so it is
-    there when the evaluation starts.
+    Rows are counted per combination of flags first, so the flags are spread
+    out over a few counts and not over every forecast.
+    """
+    scored = scored_forecasts(spark, data_dir, STUDENT_FLAGS)
+    left, foretold = F.col("truth") == "Dropout", F.col("predicted") == "Dropout"
+    combined = scored.groupBy("model", *STUDENT_FLAGS).agg(
+        F.count_if(left).alias("n_dropouts"), F.count_if(left & ~foretold).alias("missed"),
+        F.count_if(~left).alias("n_others"), F.count_if(~left & foretold).alias("alarms"))
+    flags = F.inline(F.array(*[F.struct(F.lit(c).alias("flag"), F.col(c).cast("int").alias("value")) for c in STUDENT_FLAGS]))
+    per_value = combined.select("model", "n_dropouts", "missed", "n_others", "alarms", flags) \
+        .filter(F.col("value").isNotNull()).groupBy("model", "flag", "value") \
+        .agg(*[F.sum(c).alias(c) for c in ("n_dropouts", "missed", "n_others", "alarms")])
+    return per_value.select("model", "flag", "value", "n_dropouts", F.try_divide("missed", "n_dropouts").alias("missed_rate"),
+                            "n_others", F.try_divide("alarms", "n_others").alias("false_alarm_rate"))
+
+
+def coverage(forecasts: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per model: forecasts, copies, unknown students, missing labels, predictions and scores.
+
+    ``forecasts`` may hold copies; its column ``copies`` says for how many
+    delivered rows each row stands. ``truth`` has one row per known student.
     """
-    raw = read_table(spark, data_dir, "outcome_forecasts")
-    per_model_rows = raw.groupBy("model").agg(F.count(F.lit(1)).alias("n_rows"))
-    unique = raw.dropDuplicates(["forecast_id"])
-    truth = truth_by_id(spark, data_dir).withColumn("__known", F.lit(True))
-    joined = unique.join(truth, "id", "left")
-    any_null_score = F.lit(False)
-    for col in SCORE_COLUMNS.values():
-        any_null_score = any_null_score | F.col(col).isNull()
+    delivered = forecasts.groupBy("model").agg(F.sum("copies").alias("n_rows"))
+    joined = forecasts.dropDuplicates(["forecast_id"]).join(truth.withColumn("__known", F.lit(True)), "id", "left")
+    no_score = F.greatest(*[F.col(c).isNull() for c in SCORE_COLUMNS.values()])
     stats = joined.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_unique"),
         F.count_if(F.col("__known").isNull()).alias("n_unknown_id"),
         F.count_if(F.col("__known").isNotNull() & F.col("truth").isNull()).alias("n_no_label"),
         F.count_if(F.col("predicted").isNull()).alias("n_null_predicted"),
-        F.count_if(any_null_score).alias("n_null_scores"),
+        F.count_if(no_score).alias("n_null_scores"),
         F.count_distinct(F.when(F.col("truth").isNotNull(), F.col("id"))).alias("n_students"))
-    coverage = per_model_rows.join(stats, "model").select(
+    return delivered.join(stats, "model").select(
         "model", "n_rows", (F.col("n_rows") - F.col("n_unique")).alias("n_copies"),
         "n_unknown_id", "n_no_label", "n_null_predicted", "n_null_scores", "n_students")
-    return materialize(spark, coverage, new_location(spark, "forecast_coverage"))
+
+
+def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the forecasts lack, per model.
+
+    The table is written to the shared folder before it is returned, so it is
+    there when the evaluation starts.
+    """
+    raw = read_table(spark, data_dir, "outcome_forecasts").withColumn("copies", F.lit(1))
+    return materialize(spark, coverage(raw, truth_by_id(spark, data_dir)), new_location(spark, "forecast_coverage"))
 
 
 # ---------------------------------------------------------------- equivalent SQL
@@ -235,3 +260,19 @@ kept AS (SELECT model, class, score AS threshold, fps / nq AS fpr, tps / np AS t
 SELECT model, class, (row_number() OVER (PARTITION BY model, class ORDER BY threshold DESC NULLS FIRST) - 1)::INTEGER
        AS point, threshold, fpr, tpr
 FROM kept"""
+
+
+FORECAST_EQUITY_SQL = f"""WITH {CURRENT_CTE},
+truth AS (SELECT {CLEAN_LABEL} AS truth, * FROM cur),
+fc AS (SELECT * FROM outcome_forecasts QUALIFY row_number() OVER (PARTITION BY forecast_id ORDER BY id) = 1),
+scored AS (SELECT fc.model, fc.predicted, t.* FROM fc JOIN truth t ON fc.id = t.id
+           WHERE t.truth IS NOT NULL AND fc.predicted IS NOT NULL),
+flags AS (
+""" + union_per_column("SELECT model, '{c}' AS flag, {c} AS value, truth = 'Dropout' AS left_early, "
+                       "predicted = 'Dropout' AS foretold FROM scored WHERE {c} IS NOT NULL", STUDENT_FLAGS) + """
+)
+SELECT model, flag, value, count(*) FILTER (WHERE left_early) AS n_dropouts,
+       avg(CASE WHEN foretold THEN 0.0 ELSE 1.0 END) FILTER (WHERE left_early) AS missed_rate,
+       count(*) FILTER (WHERE NOT left_early) AS n_others,
+       avg(CASE WHEN foretold THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT left_early) AS false_alarm_rate
+FROM flags GROUP BY model, flag, value"""

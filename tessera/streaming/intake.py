@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions import argmax_class, month_start, week_start
+from tessera.functions import argmax_class, month_start, nan_to_null, week_start
 from tessera.operators.versions import latest_per_key
 from tessera.plans.common import load_roles, truth_by_id
 from tessera.plans.curation import DOUBLE_FEATURES, rule_violations
+from tessera.plans.forecasts import SCORE_COLUMNS, coverage
 from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE
 from tessera.sources import APPLICANTS_SCHEMA, ENROLLMENTS_SCHEMA, FORECASTS_SCHEMA, materialize, new_location, read_table
 
@@ -131,6 +132,33 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str, work_dir: str |
                        new_location(spark, "accuracy", run.output("results")))
 
 
+# ---------------------------------------------------------------- forecast coverage
+
+def stream_forecast_coverage(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                             pattern: str = "outcome_forecasts.parquet") -> DataFrame:
+    """What the forecasts lack per model, kept current as they land.
+
+    Each micro-batch logs its distinct forecasts and how many copies of each it
+    held. Students are looked up when the log is read, so a record that lands
+    after its forecast counts, and neither order nor restarts matter. Each run
+    takes what has landed and writes the table anew next to the log.
+    """
+    run = StreamRun(work_dir or new_location(spark, "stream_forecast_coverage"))
+    columns = ["forecast_id", "id", "model", "predicted", *SCORE_COLUMNS.values()]
+    log = run.output("forecasts")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _append_tagged(log)(batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")), batch_id)
+
+    landed = landing_stream(spark, data_dir, FORECASTS_SCHEMA, pattern) \
+        .withColumns({c: nan_to_null(F.col(c)) for c in SCORE_COLUMNS.values()})
+    _run(landed.writeStream.foreachBatch(sink), run)
+    schema = ("forecast_id bigint, id bigint, model string, predicted string, score_dropout double, score_enrolled double, "
+              "score_graduate double, copies bigint, batch_id bigint")
+    logged = _read_tagged(spark, log, T._parse_datatype_string(schema))
+    return materialize(spark, coverage(logged, truth_by_id(spark, data_dir)), new_location(spark, "coverage", run.output("results")))
+
+
 # --------------------------------------------------------------- applicant scoring
 
 def stream_applicant_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,

@@ -41,8 +41,11 @@ CASES = [
     (forecasts.roc_curve, forecasts.ROC_CURVE_SQL),
     (forecasts.compare_models, forecasts.COMPARE_MODELS_SQL),
     (forecasts.forecast_coverage, forecasts.FORECAST_COVERAGE_SQL),
+    (intake.stream_forecast_coverage, forecasts.FORECAST_COVERAGE_SQL),
+    (forecasts.forecast_equity, forecasts.FORECAST_EQUITY_SQL),
     (distributions.histogram, distributions.HISTOGRAM_SQL),
     (curation.quarantine_enrollments, curation.QUARANTINE_ENROLLMENTS_SQL),
+    (curation.quarantine_applicants, curation.QUARANTINE_APPLICANTS_SQL),
     (curation.curate_applicants, curation.CURATE_APPLICANTS_SQL),
     (batches.merge_enrollment_batches, batches.MERGE_ENROLLMENT_BATCHES_SQL),
     (intake.stream_weekly_intake, intake.STREAM_WEEKLY_INTAKE_SQL),

@@ -54,6 +54,24 @@ def test_fold_of_daily_deltas_equals_one_summary(spark, sf_small):
     assert folded.exceptAll(whole).count() == 0 and whole.exceptAll(folded).count() == 0
 
 
+def test_coverage_counts_copies_across_files_and_restarts(spark, scratch, sf_small):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for name in ("enrollments.parquet", "outcome_forecasts.parquet"):
+        shutil.copy(os.path.join(sf_small, name), landing)
+    first = intake.stream_forecast_coverage(spark, landing, f"{scratch}/work", pattern="outcome_forecasts*.parquet")
+    one_go = {r["model"]: r for r in first.collect()}
+    again = intake.stream_forecast_coverage(spark, landing, f"{scratch}/work", pattern="outcome_forecasts*.parquet")
+    assert {r["model"]: r for r in again.collect()} == one_go  # nothing new has landed
+    shutil.copy(os.path.join(sf_small, "outcome_forecasts.parquet"), f"{landing}/outcome_forecasts_2.parquet")
+    twice = intake.stream_forecast_coverage(spark, landing, f"{scratch}/work", pattern="outcome_forecasts*.parquet")
+    for row in twice.collect():
+        before = one_go[row["model"]]
+        assert row["n_rows"] == 2 * before["n_rows"]
+        assert row["n_copies"] == before["n_rows"] + before["n_copies"]
+        assert [row[c] for c in ("n_unknown_id", "n_no_label", "n_students")] == [before[c] for c in ("n_unknown_id", "n_no_label", "n_students")]
+
+
 def test_merge_takes_missing_days_and_late_rows(spark, scratch):
     day = lambda n, hour=0: dt.datetime(2024, 1, n, hour)
     rows = [(i, f"v{n}", day(n)) for n in range(1, 6) for i in (1, 2)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,3 +213,17 @@ def test_bucketed_running_sums_match_cumulative_sums(spark):
             part = part.sort_values("v", ascending=not descending)
             assert part["cum"].tolist() == part["c"].cumsum().tolist()
             assert set(part["n"]) == {part["c"].sum()}
+
+
+def test_roc_points_of_continuous_scores_equal_a_plain_sort(spark):
+    random = np.random.default_rng(3)
+    score, truth = np.round(random.random(4000), 3), random.choice(["a", "b"], 4000)
+    df = spark.createDataFrame(pd.DataFrame({"truth": truth, "score": score}))
+    got = EV.roc_curve(df, "truth", {"a": "score"}).orderBy("point").toPandas()
+    levels = np.unique(score)[::-1]
+    steps = np.array([[np.sum((score == v) & (truth == "a")), np.sum((score == v) & (truth == "b"))] for v in levels])
+    bends = np.r_[True, (steps[1:-1] != steps[2:]).any(axis=1), True]
+    totals = steps.cumsum(axis=0) / steps.sum(axis=0)
+    assert list(got["point"]) == list(range(int(bends.sum()) + 1))
+    assert np.allclose(got["threshold"][1:], levels[bends])
+    assert np.allclose(got[["tpr", "fpr"]][1:], totals[bends])
