@@ -26,7 +26,7 @@ from tessera.operators import stats as ST
 from tessera.operators.stats import vif_table
 from tessera.operators.matrix import correlation_table, moments
 from tessera.operators.profile import distinct_counts, to_long
-from tessera.plans.common import BINARY_LEVELS, complete_rows, labelled_enrollments, load_roles, with_split
+from tessera.plans.common import BINARY_LEVELS, Roles, complete_rows, labelled_enrollments, load_roles, with_split
 from tessera.sources import materialize, new_location
 
 VARIANCE_KEPT = 0.95
@@ -88,7 +88,34 @@ def _save(spark: SparkSession, study: Study, comparison: DataFrame) -> DataFrame
     return materialize(spark, comparison, f"{study.location}/model_comparison")
 
 
-def _component_frames(pca: R.PCAModel, k: int, train: DataFrame, holdout: DataFrame):
+def encoded_and_scaled(spark: SparkSession, roles: Roles, train: DataFrame, holdout: DataFrame, location: str):
+    """Class rates in place of many-level categoricals, then every feature standardised, all learned from ``train``.
+
+    Returns the feature names, the two-level categoricals, the encoded training
+    rows before scaling, and both sets of rows after it.
+    """
+    many, two = _multilevel(train, roles.categorical)
+    encoder = FT.fit_target_encoder(train, many, "label", CLASSES)
+    names = [*roles.numeric, *encoder.encoded_columns()]
+    raw = encoder.transform(train, fill_unseen=True)
+    scaler = FT.fit_scaler(raw, names)
+    scaled = materialize(spark, scaler.transform(raw, names).select("id", "label", *names, *two), f"{location}/train_encoded")
+    unseen = scaler.transform(encoder.transform(holdout, fill_unseen=True), names).select("id", "label", *names)
+    return names, two, raw, scaled, unseen
+
+
+def weighted_models(train: DataFrame, holdout: DataFrame, names: list[str]):
+    """The forest, and the holdout predictions of three models with balanced class weights."""
+    weighted, keep = FT.with_balanced_weights(train, "label"), ["id", "label"]
+    forest = M.random_forest(weighted, names, "label", weight="weight")
+    return forest, {
+        "logistic": M.logistic_regression(weighted, names, "label", weight="weight").predict(holdout, keep=keep),
+        "decision_tree": M.decision_tree(weighted, names, "label", weight="weight").predict(holdout, keep=keep),
+        "random_forest": forest.predict(holdout, keep=keep),
+    }
+
+
+def component_frames(pca: R.PCAModel, k: int, train: DataFrame, holdout: DataFrame):
     names = [f"PC{i}" for i in range(1, k + 1)]
     tr = pca.transform(train, k).select("id", "label", *names)
     ho = pca.transform(holdout, k).select("id", "label", *names)
@@ -109,7 +136,7 @@ def workflow_baseline(spark: SparkSession, data_dir: str, out_dir: str | None =
     pca = R.fit_pca(train, numeric, scale=True)
     k = pca.kept_for(VARIANCE_KEPT)
     study.tables["explained_variance"] = pca.explained_variance(spark, k)
-    names, tr, ho = _component_frames(pca, k, train, holdout)
+    names, tr, ho = component_frames(pca, k, train, holdout)
     ovr = M.one_vs_rest(tr, names, "label")
     tree = M.decision_tree(tr, names, "label")
     forest = M.random_forest(tr, names, "label")
@@ -143,15 +170,9 @@ def workflow_encoded(spark: SparkSession, data_dir: str, out_dir: str | None = N
     study.tables["vif"] = vif_table(spark, collinearity)
     pca = R.fit_pca(tr_enc, enc_cols, scale=False)
     study.tables["explained_variance"] = pca.explained_variance(spark, 3)
-    names, tr, ho = _component_frames(pca, 3, tr_enc, ho_enc)
-    tr = FT.with_balanced_weights(tr, "label")
-    forest = M.random_forest(tr, names, "label", weight="weight")
+    names, tr, ho = component_frames(pca, 3, tr_enc, ho_enc)
+    forest, preds = weighted_models(tr, ho, names)
     study.tables["forest_importance"] = M.feature_importance(spark, forest)
-    preds = {
-        "logistic": M.logistic_regression(tr, names, "label", weight="weight").predict(ho, keep=["id", "label"]),
-        "decision_tree": M.decision_tree(tr, names, "label", weight="weight").predict(ho, keep=["id", "label"]),
-        "random_forest": forest.predict(ho, keep=["id", "label"]),
-    }
     comparison = _evaluate(spark, study, preds, with_roc=True)
     return _save(spark, study, comparison)
 
@@ -162,15 +183,7 @@ def workflow_ranked(spark: SparkSession, data_dir: str, out_dir: str | None = No
     study = Study("workflow_ranked")
     study.location = new_location(spark, study.name, out_dir)
     roles, train, holdout = _split_rows(spark, data_dir)
-    numeric = list(roles.numeric)
-    many, two = _multilevel(train, roles.categorical)
-    encoder = FT.fit_target_encoder(train, many, "label", CLASSES)
-    enc_cols = numeric + encoder.encoded_columns()
-    tr_raw = encoder.transform(train, fill_unseen=True)
-    scaler = FT.fit_scaler(tr_raw, enc_cols)
-    tr_enc = materialize(spark, scaler.transform(tr_raw, enc_cols).select("id", "label", *enc_cols, *two),
-                         f"{study.location}/train_encoded")
-    ho_enc = scaler.transform(encoder.transform(holdout, fill_unseen=True), enc_cols).select("id", "label", *enc_cols)
+    enc_cols, two, tr_raw, tr_enc, ho_enc = encoded_and_scaled(spark, roles, train, holdout, study.location)
 
     # Features of more than two values are ranked by ANOVA, all others by their correlation with the class.
     levels = {row["column_name"]: row["n_distinct"] for row in distinct_counts(tr_enc, enc_cols).collect()}
@@ -194,15 +207,9 @@ def workflow_ranked(spark: SparkSession, data_dir: str, out_dir: str | None = No
     study.tables["pca_loadings"] = loadings
     study.tables["top_loadings"] = R.top_loadings(loadings)
     study.tables["pca_feature_importance"] = R.loading_importance(loadings)
-    names, tr, ho = _component_frames(pca, k, tr_enc, ho_enc)
-    tr = FT.with_balanced_weights(tr, "label")
-    forest = M.random_forest(tr, names, "label", weight="weight")
+    names, tr, ho = component_frames(pca, k, tr_enc, ho_enc)
+    forest, preds = weighted_models(tr, ho, names)
     study.tables["forest_importance"] = M.feature_importance(spark, forest)
-    preds = {
-        "logistic": M.logistic_regression(tr, names, "label", weight="weight").predict(ho, keep=["id", "label"]),
-        "decision_tree": M.decision_tree(tr, names, "label", weight="weight").predict(ho, keep=["id", "label"]),
-        "random_forest": forest.predict(ho, keep=["id", "label"]),
-    }
     comparison = _evaluate(spark, study, preds, with_roc=True)
     saved = _save(spark, study, comparison)
     return saved.select("model", "n_holdout", F.lit(k).cast("int").alias("n_components"), "accuracy")
