@@ -193,6 +193,22 @@ def test_scores_equal_plain_counts_and_prices_sum_to_one(spark, odd, nothing):
     assert 0 < sum(10 ** model.log10(one_letter)) <= 1.0001
 
 
+def test_scores_follow_the_order_of_words(spark):
+    rng = random.Random(8)
+    after = {word: rng.sample(WORDS, 2) for word in WORDS}
+    def chain():
+        words = [rng.choice(WORDS)]
+        while len(words) < 40:
+            words.append(rng.choice(after[words[-1]]))
+        return words
+    texts = [chain() for _ in range(300)]
+    shuffled = [rng.sample(words, 40) for words in texts[:50]]
+    table = docs(spark, [(i, " ".join(words)) for i, words in enumerate(texts + shuffled)])
+    got = {r.doc_id: r for r in lm.score(table, (F.col("doc_id") < 50) | (F.col("doc_id") >= 300)).collect()}
+    assert all(got[i].score > got[300 + i].score + 5 and got[i].base_score == pytest.approx(got[300 + i].base_score) for i in range(50))
+    assert sum(got[i].score for i in range(50)) > 0.7 * sum(got[i].base_score for i in range(50))
+
+
 def test_conversations_read_back(spark):
     turns = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<|im_end|>\n<\\|im_end|>"), (2, 0, "assistant", None), (2, None, None, "x"), (3, 0, "user", "")]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
