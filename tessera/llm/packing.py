@@ -4,8 +4,8 @@ Only the counts of piece lengths matter for the plan. A pattern is a set of
 lengths that fits one sequence; the configuration linear program asks for the
 fewest patterns that cover all pieces. Multiplicative weights solve it: lengths
 that lag behind weigh more, and a knapsack over the weights prices the next
-pattern. The fractional plan is rounded down and the few pieces that are left
-are packed best-fit. Each piece then finds its place from its rank among those
+pattern. The fractional plan is rounded down, and what is left is planned again
+until it is a small share of all pieces; those are packed best-fit. Each piece then finds its place from its rank among those
 of its length.
 """
 
@@ -30,6 +30,9 @@ from tessera.llm.text import small_batches, text_of, written
 SEQUENCE_TOKENS = 1024
 ROUNDS = 400
 RATE = 8.0  # how fast a length that is well covered loses weight
+AHEAD = 0.5  # a length this much better covered than the worst one waits
+TOLERANCE = 0.01  # share of any length's pieces that the program may leave
+FEW = 1000  # pieces of one length that it may leave in any case
 RANK_ROWS = 20_000  # pieces of one length that one task ranks
 # How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -104,29 +107,41 @@ def plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS, rounds: int = ROUN
     made: Counter = Counter()
     if left[size]:
         made[(size,)] = left.pop(size)
-    lengths = np.array(sorted(left), int)
-    if len(lengths) and sum(left.values()) > 1:
-        wanted = np.array([left[n] for n in lengths], float)
-        covered, uses = np.zeros(len(lengths)), Counter()
-        for _ in range(rounds):
-            lag = covered / wanted
-            pattern = _priced(lengths * np.exp(-(lag - lag.min()) * RATE), lengths, size)
-            items = np.array([pattern[n] for n in lengths], float)
-            # As many sequences as it takes to cover a share of the scarcest of these lengths.
-            step = float((wanted[items > 0] / items[items > 0]).min()) / 8
-            covered += step * items
-            uses[tuple(sorted(pattern.elements(), reverse=True))] += step
-        scale = 1 / max(1e-12, float((covered / wanted).max()))
-        for pattern, use in uses.most_common():
-            times = min([int(use * scale), *(left[n] // k for n, k in Counter(pattern).items())])
+    allowed = {length: max(FEW, count * TOLERANCE) for length, count in left.items()}
+    while any(count > allowed[length] for length, count in left.items()):
+        before = left.total()
+        for pattern, use in _program(left, size, rounds).most_common():
+            times = min([int(use), *(left[n] // k for n, k in Counter(pattern).items())])
             if times:
                 made[pattern] += times
                 left.subtract({n: k * times for n, k in Counter(pattern).items()})
+        left = +left
+        if left.total() > before / 2:  # many lengths with few patterns in common, which best fit packs as full
+            break
     for pattern, times in _best_fit(+left, size):
         made[pattern] += times
     return sorted(made.items(), reverse=True)
 
 
+def _program(left: Counter, size: int, rounds: int) -> Counter:
+    """Patterns and the fractional number of sequences of each, which cover no length more than once over."""
+    lengths = np.array(sorted(left), int)
+    wanted = np.array([left[n] for n in lengths], float)
+    covered, uses = np.zeros(len(lengths)), Counter()
+    for _ in range(rounds):
+        lead = covered / wanted
+        lead -= lead.min()
+        # A scarce length that fits beside a common one would else be in every pattern and keep the steps small.
+        pattern = _priced(np.where(lead > AHEAD, 0, lengths * np.exp(-lead * RATE)), lengths, size)
+        items = np.array([pattern[n] for n in lengths], float)
+        # As many sequences as it takes to cover a share of the scarcest of these lengths.
+        step = float((wanted[items > 0] / items[items > 0]).min()) / 8
+        covered += step * items
+        uses[tuple(sorted(pattern.elements(), reverse=True))] += step
+    scale = 1 / float((covered / wanted).max())
+    return Counter({pattern: use * scale for pattern, use in uses.items()})
+
+
 def _best_fit(left: Counter, size: int) -> Iterator[tuple[tuple[int, ...], int]]:
     """Patterns for what rounding left: each opens with the longest piece and is filled as full as the others allow."""
     while left:
@@ -136,9 +151,11 @@ def _best_fit(left: Counter, size: int) -> Iterator[tuple[tuple[int, ...], int]]
         for length in sorted((+left), reverse=True):  # sums that the pieces can reach, longest pieces first
             if length > room:
                 continue
-            for total, items in list(reach.items()):
-                for k in range(1, min(left[length], (room - total) // length, 3) + 1):
-                    reach.setdefault(total + k * length, items + (length,) * k)
+            for total in sorted(reach, reverse=True):
+                for k in range(1, min(left[length], (room - total) // length) + 1):
+                    if total + k * length in reach:  # with no more pieces of this length, so all beyond is reached from there
+                        break
+                    reach[total + k * length] = reach[total] + (length,) * k
             if room in reach:
                 break
         items = reach[max(reach)]

@@ -137,6 +137,15 @@ def test_plan_covers_all_lengths_near_the_lower_bound():
     assert sum(times for _, times in patterns) <= 1.02 * sum(n * k for n, k in counts.items()) / 1024 + 1
 
 
+@pytest.mark.parametrize("counts, most", [({1: 2000}, 2), ({60: 100_000, 4: 10}, 5_884)])
+def test_plan_fills_sequences_with_one_hot_short_length(counts, most):
+    patterns = packing.plan(counts)
+    used = Counter()
+    for pattern, times in patterns:
+        used.update({n: k * times for n, k in Counter(pattern).items()})
+    assert used == counts and sum(times for _, times in patterns) <= most
+
+
 def test_strict_personal_data_equals_plain_patterns():
     rng = random.Random(3)
     plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
