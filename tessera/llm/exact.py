@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import qcol
-from tessera.llm.text import WHITE_SPACE, text_of, without, written
+from tessera.llm.text import WHITE_SPACE, text_of, written
+from tessera.operators.features import sized_join
 
 BUCKET_ENTRIES = 50_000
 SPARE_BITS = 6  # a bucket with 64 times its fair share of addresses can still be split
@@ -94,6 +95,9 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the exact copies of another row; all columns stay. Rows with an equal key and text merge."""
     found = written(docs.sparkSession, exact_duplicates(docs, key, text), "exact_duplicates")
-    left = without(docs, found.filter("NOT kept"), key)
-    repeated = found.filter("kept").groupBy("doc_id").count().filter("count > 1").limit(1).count()
-    return left.dropDuplicates([key]) if repeated else left
+    # Keys may be null or stand for several texts, so a row is told by its key and text together.
+    marked = docs.withColumn("__text", F.sha2(normalised(text), 256))
+    copies = found.filter("NOT kept").select(F.col("doc_id").alias("__dropped"), F.col("text_sha256").alias("__copy"))
+    left = sized_join(marked, copies, marked[key].eqNullSafe(copies["__dropped"]) & (marked["__text"] == copies["__copy"]), "left_anti")
+    repeated = found.filter("kept").groupBy("doc_id", "text_sha256").count().filter("count > 1").limit(1).count()
+    return (left.dropDuplicates([key, "__text"]) if repeated else left).drop("__text")

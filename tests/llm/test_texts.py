@@ -64,6 +64,12 @@ def test_exact_duplicates_equal_a_plain_grouping(odd, nothing):
     assert exact.exact_duplicates(nothing).count() == 0
 
 
+def test_exact_copies_go_by_key_and_text(spark):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (None, "c"), (1, "c"), (2, "c"), (2, "d"), (2, "e"), (2, "e")]
+    left = exact.one_of_each(docs(spark, rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "a"), (0, "b"), (1, "c"), (2, "d"), (2, "e")]
+
+
 def test_fingerprint_links_equal_brute_force():
     rng = np.random.default_rng(2)
     centre = rng.integers(0, 1 << 63, 6, dtype=np.uint64)
