@@ -25,6 +25,7 @@ from tessera.llm.text import small_batches, text_of, written
 FIT_ROWS = 20_000
 STEM_LETTERS = 4  # of the shortest stem
 FUZZY_LETTERS = 5  # of the shortest term that may be misspelled
+FORM_TEXTS = 3  # toxic texts that have a form of a stem, for it to count as one
 PURITY = 0.95
 WINDOW = 5
 EDGES = ".,;:!?\"'()[]{}*_-<>«»„“”‘’"
@@ -48,13 +49,13 @@ class FuzzyLexicon:
         self.ends: dict[int, int] = {}  # node: edits allowed there
         self.stems: set[int] = set()
         self.fuzzy: set[int] = {0}  # nodes on the way to a term that may be misspelled
-        for word in [*terms, *stems]:
+        for word, is_stem in [*((term, False) for term in terms), *((stem, True) for stem in stems)]:
             path = [0]
             for letter in word:
                 path.append(self.nodes[path[-1]].setdefault(letter, len(self.nodes)))
                 if path[-1] == len(self.nodes):
                     self.nodes.append({})
-            if word in set(stems):
+            if is_stem:
                 self.stems.add(path[-1])
             else:
                 self.ends[path[-1]] = int(len(word) >= FUZZY_LETTERS)
@@ -234,7 +235,7 @@ def _lexicon(sample: DataFrame, total: int, toxic: int) -> tuple[list[str], list
             for text, y in zip(*(c.to_pylist() for c in batch.columns)):
                 words = {word.strip(EDGES) for word in text.lower().split()}
                 counts[y].update({word[:n] + "*" for word in words for n in range(STEM_LETTERS, min(len(word), 16) + 1)})
-                counts[y].update(word for word in words if STEM_LETTERS <= len(word) <= 40)
+                counts[y].update(word for word in words if 0 < len(word) <= 40)
         names = list(counts[1])  # what no toxic text of this task has can't make a term here, but counts against it elsewhere
         names += [name for name in counts[0] if name not in counts[1]]
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([counts[1][n] for n in names], pa.int64()),
@@ -245,7 +246,9 @@ def _lexicon(sample: DataFrame, total: int, toxic: int) -> tuple[list[str], list
     # The evidence against chance, in nats; the margin covers the many names that are tried.
     base, share = toxic / total, F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = F.col("toxic") * F.log(share / base) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - base))).otherwise(0.0)
-    found = {row["name"]: row["toxic"] for row in counted.filter((share >= PURITY) & (evidence > 14)).collect()}
+    form = ~F.col("name").endswith("*") & (F.col("toxic") >= FORM_TEXTS)
+    pure = counted.filter((share >= PURITY) & ((evidence > 14) | form)).select("name", "toxic", (evidence > 14).alias("sure")).collect()
+    found = {row["name"]: row["toxic"] for row in pure if row["sure"]}
     terms, stems = [], []
     longer: dict[str, int] = {}
     for name, count in found.items():
@@ -259,4 +262,6 @@ def _lexicon(sample: DataFrame, total: int, toxic: int) -> tuple[list[str], list
             terms.append(word)
         elif max(longer.get(word, 0), found.get(word, 0)) < 0.8 * found[name]:
             stems.append(word)
-    return [t for t in terms if not any(t.startswith(stem) for stem in stems)], stems
+    # A stem matches exact beginnings only; the forms on it are terms too, so that they may be misspelled.
+    forms = {row["name"] for row in pure if len(row["name"]) >= FUZZY_LETTERS and row["name"].startswith(tuple(stems)) and not row["name"].endswith("*")}
+    return [t for t in terms if t not in forms and not t.startswith(tuple(stems))] + sorted(forms), stems

@@ -191,6 +191,15 @@ def test_toxicity_learns_terms_misspellings_and_quotation(spark, nothing):
     assert toxicity.fit(nothing, labels).terms == []
 
 
+def test_toxicity_finds_misspelled_forms_of_a_stem_and_short_terms(spark):
+    rng = random.Random(9)
+    term = lambda i: [("blockhead", "blockheads")[i % 40 >= 28]] if i % 4 == 0 else ["oaf"] if i % 4 == 1 else []
+    texts = [(i, " ".join([*rng.choices(WORDS, k=20), *term(i), *rng.choices(WORDS, k=9)])) for i in range(800)]
+    model = toxicity.fit(docs(spark, texts), spark.createDataFrame([(i, int(i % 4 < 2)) for i, _ in texts], "doc_id long, toxic int"))
+    lexicon = toxicity.FuzzyLexicon(model.terms, model.stems)
+    assert model.stems and [lexicon.edits(w) for w in ("blockheads", "blokheads", "blokhead", "oaf", "river")] == [0, 1, 1, 0, -1]
+
+
 def test_scores_equal_plain_counts_and_prices_sum_to_one(spark, odd, nothing):
     held_out = F.col("doc_id") == 7
     got = sorted(lm.score(odd, held_out).collect(), key=lambda r: r.doc_id)
