@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -38,19 +40,44 @@ RANK_ROWS = 20_000  # pieces of one length that one task ranks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_encoder(path: str):
+WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_WHITE = 1000  # characters of white space in a row, from which on it is encoded on its own where need be
+
+
+class ByteEncoder:
     """A fast encoder with the ids of a byte-level BPE ``tokenizer.json``; special tokens in texts get their own ids."""
-    import tiktoken
 
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    # The file writes each byte as a printable character; bytes without one follow from 256 on.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        # The file writes each byte as a printable character; bytes without one follow from 256 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [b for b in range(256) if b not in set(plain)]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self.ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}
+        self.encoding = self._splitting(SPLIT)
+
+    def _splitting(self, pattern: str):
+        import tiktoken
+
+        return tiktoken.Encoding("byte_level", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens=self.special)
+
+    @cached_property
+    def unsplit(self):
+        """An encoder that merges a whole text as one word."""
+        return self._splitting(r"(?s).+")
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # splitting gives up on very long white space, which is one word but for its last character
+            parts, at = [], 0
+            for run in re.finditer(f"{WHITE}{{{LONG_WHITE},}}", text):
+                end = run.end() - (run.end() < len(text))
+                parts += [self.encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), self.unsplit.encode_to_numpy(text[run.start():end])]
+                at = end
+            return np.concatenate([*parts, self.encoding.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 def cut(docs: DataFrame, tokenizer_path: str, end_id: int = 2, size: int = SEQUENCE_TOKENS, key: str = "doc_id",
@@ -61,11 +88,11 @@ def cut(docs: DataFrame, tokenizer_path: str, end_id: int = 2, size: int = SEQUE
     what is over, so that all others fill a sequence.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(tokenizer_path)
+        encoder = ByteEncoder(tokenizer_path)
         for batch in small_batches(batches):
             rows = []
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoder.encode_to_numpy(value.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.ids(value.as_py()), end_id).astype("<u4")
                 first = len(ids) % size or size
                 starts = [0, *range(first, len(ids), size)]
                 rows += [(doc, i, start, end - start, zlib.crc32(ids[start:end].tobytes()))
