@@ -28,6 +28,7 @@ from tessera.llm.text import small_batches, text_of, written
 from tessera.sources import new_location
 
 GROUP_IDS = 1 << 22  # after which a group ends with the document it is in
+LEAST_BLOCK_IDS = 256  # of a small group, whose blocks are shorter so that enough of them advance together
 HEADER = "<8sIQIIIII"  # mark, documents, ids, ids of a block, sizes of the three sections, check sum of all these
 MARK = b"TOKENID1"
 INDEX = "file string, offset bigint, size bigint, ids bigint"
@@ -38,9 +39,10 @@ def shared_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
 
 
-def packed_group(keys: pa.Array, ids: list[np.ndarray], block_ids: int = rangecoder.BLOCK_IDS) -> bytes:
+def packed_group(keys: pa.Array, ids: list[np.ndarray]) -> bytes:
     """The documents ``keys`` with their ``ids`` as one group of a file."""
     together = np.concatenate(ids).astype("<u4")
+    block_ids = int(np.clip(len(together) // 2048, LEAST_BLOCK_IDS, rangecoder.BLOCK_IDS))
     shares = rangecoder.Shares.of(together)
     blocks = rangecoder.encode(together, shares, block_ids)
     sums = [zlib.crc32(together[i:i + block_ids].tobytes()) for i in range(0, len(together), block_ids)]

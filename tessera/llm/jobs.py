@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, decontaminate, exact, idfiles, language, lm, packing, personal, simhash, tokens, toxicity
+from tessera.llm import centroids, chat, decontaminate, exact, idfiles, language, lm, packing, personal, simhash, tokens, toxicity
 from tessera.llm.text import remainder, text_of, tokenizer_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -88,3 +88,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids written to compressed files in the order of the keys, and their digests as read back."""
     index = idfiles.write_ids(table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
     return idfiles.read_ids(index).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings, with how tight each is."""
+    return centroids.cluster(table(spark, data_dir, "embeddings")).described()

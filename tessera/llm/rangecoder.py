@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 ID_BITS = 24  # that an id may have
 SLOT_BITS = 9  # of each block's table of followers, one for each order
 SURE = 7  # greatest reliability of a guess
