@@ -19,8 +19,9 @@ import numpy as np
 BLOCK_IDS = 1024
 ID_BITS = 24  # that an id may have
 SLOT_BITS = 9  # of each block's table of followers, one for each order
-SURE = 7  # greatest reliability of a guess
-GUESS_BITS, SHARE_BITS = 12, 22  # of the parts that the guesses, and the shares of all ids, divide a range into
+SURE_BITS = 2
+SURE = (1 << SURE_BITS) - 1  # greatest reliability of a guess
+GUESS_BITS, SHARE_BITS = 12, 20  # of the parts that the guesses, and the shares of all ids, divide a range into
 LEAST, MOST = 1 << GUESS_BITS - 5, (1 << GUESS_BITS) - (1 << GUESS_BITS - 5)  # weight of a guess
 FINE = 4  # further bits that weights are kept with
 LEARNING = 5  # a weight moves by 1/32 of the way to each outcome
@@ -33,32 +34,34 @@ class Followers:
 
     def __init__(self, blocks: int):
         self.cells = np.zeros(2 * blocks << SLOT_BITS, np.uint32)  # an id and how sure it is
-        self.weights = np.full((2, blocks * 128), 1 << GUESS_BITS + FINE - 2, np.int32)
+        even = 1 << GUESS_BITS + FINE - 2
+        self.weights = np.full(blocks << 2 * SURE_BITS + 1, even << 16 | even, np.uint32)  # of the first and the second guess, 16 bits each
         self.contexts, self.mixed = np.zeros((2, blocks), np.uint32), np.zeros(blocks, np.uint32)
         self.tables = np.arange(2 * blocks).reshape(2, blocks) << SLOT_BITS
-        self.rows = np.arange(blocks) * 128
+        self.rows = np.arange(blocks) << 2 * SURE_BITS + 1
 
     def guess(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For the first ``n`` blocks: both guesses, and where in the range each of them ends."""
         self.at = self.tables[:, :n] + (self.contexts[:, :n] >> np.uint32(32 - SLOT_BITS))
         self.found = self.cells[self.at]
         self.sure = self.found & np.uint32(SURE)
-        self.guesses = self.found >> np.uint32(3)
+        self.guesses = self.found >> np.uint32(SURE_BITS)
         alike = self.guesses[0] == self.guesses[1]
-        self.at_weight = self.rows[:n] + ((self.sure[0] << np.uint32(4)) + (self.sure[1] << np.uint32(1)) + alike)
-        self.weight = self.weights[:, self.at_weight]
-        two, one = self.weight >> FINE
+        self.at_weight = self.rows[:n] + ((self.sure[0] << np.uint32(SURE_BITS + 1)) + (self.sure[1] << np.uint32(1)) + alike)
+        both = self.weights[self.at_weight]
+        self.weight = (both >> np.uint32(16)).astype(np.int32), (both & np.uint32(0xFFFF)).astype(np.int32)
+        two, one = self.weight[0] >> FINE, self.weight[1] >> FINE
         one = (((1 << GUESS_BITS) - two) * one >> GUESS_BITS) * ~alike
         return self.guesses, two.astype(np.uint64), (two + one).astype(np.uint64)
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that :meth:`guess` guessed."""
         n, hit = len(ids), self.guesses == ids
-        moved = (hit * np.int32(MOST - LEAST << FINE) + (LEAST << FINE) - self.weight) >> LEARNING
-        moved[1] *= ~hit[0]  # the second guess counts where the first fails
-        self.weights[:, self.at_weight] = self.weight + moved
+        two, one = (weight + (right * np.int32(MOST - LEAST << FINE) + np.int32(LEAST << FINE) - weight >> LEARNING) for weight, right in zip(self.weight, hit))
+        one = np.where(hit[0], self.weight[1], one)  # the second guess counts where the first fails
+        self.weights[self.at_weight] = two << 16 | one
         # A guess that fails loses half its reliability, and its place once it has none.
-        failed = np.where(self.sure > 0, self.found - (self.sure + np.uint32(1) >> np.uint32(1)), ids << np.uint32(3))
+        failed = np.where(self.sure > 0, self.found - (self.sure + np.uint32(1) >> np.uint32(1)), ids << np.uint32(SURE_BITS))
         self.cells[self.at] = np.where(hit, self.found + (self.sure < SURE), failed)
         mixed = ids * ODD
         self.contexts[0, :n] = (self.mixed[:n] ^ mixed >> np.uint32(13)) * ODD
@@ -160,6 +163,7 @@ def decode(words: list[np.ndarray], ids: int, shares: Shares, block_ids: int = B
     blocks, steps = _steps(ids, block_ids)
     table = np.zeros((min(ids, block_ids), blocks), np.uint32)
     starts, sizes = shares.starts, shares.ends - shares.starts
+    owners = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes.astype(np.int64))  # of each part of a range
     followers, ranges = Followers(blocks), Ranges(blocks)
     code, used = np.zeros((blocks, max(map(len, words), default=0) + 2), np.uint32), np.full(blocks, 2)
     for row, own in zip(code, words):
@@ -176,7 +180,7 @@ def decode(words: list[np.ndarray], ids: int, shares: Shares, block_ids: int = B
         now[:n] = np.where(two, guesses[0], guesses[1])
         rows = np.flatnonzero(other)
         unit = ranges.width[rows] >> np.uint64(SHARE_BITS)
-        at = np.searchsorted(shares.ends, (here[rows] - ranges.low[rows]) // unit, side="right")
+        at = owners.take(((here[rows] - ranges.low[rows]) // unit).view(np.int64), mode="clip")  # clipped only if damaged
         ranges.low[rows] += unit * starts[at]
         ranges.width[rows] = unit * sizes[at]
         now[rows] = shares.ids[at]
