@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tessera.operators.quantiles import exact_quantiles
 
 INV_SQRT_2PI = 1.0 / math.sqrt(2.0 * math.pi)
+# Bandwidths beyond which a kernel is left out: it is below 1e-31 of its peak there.
+REACH = 12.0
 
 
 def _group_stats(long_df: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -60,22 +62,25 @@ def histogram(long_df: DataFrame, bins: int = 30, groups: Sequence[str] = ("feat
 def _kde(weighted: DataFrame, stats: DataFrame, groups: Sequence[str], points: int) -> DataFrame:
     """Sum Gaussian kernels of (groups..., value, c) rows over each group's grid.
 
-    ``stats`` holds per group n, h, and the grid ends x0 and x1.
+    ``stats`` holds per group n, h, and the grid ends x0 and x1. A value
+    counts at the grid points within :data:`REACH` bandwidths of it, whose
+    number falls as the table grows; points that no value reaches get 0.
     """
     g = list(groups)
-    joined = weighted.join(F.broadcast(stats), g)
     step = (F.col("x1") - F.col("x0")) / (points - 1)
-    grid = joined.select(*g, "value", "c", "n", "h", "x0", step.alias("__step"),
-                         F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    stats = stats.select(*g, "n", "h", "x0", step.alias("__step"))
+    place = (F.col("value") - F.col("x0")) / F.col("__step") + 1
+    reach = F.lit(REACH) * F.col("h") / F.col("__step")
+    joined = weighted.join(F.broadcast(stats), g) \
+        .withColumn("__from", F.greatest(F.lit(1), F.ceil(place - reach).cast("int"))) \
+        .withColumn("__to", F.least(F.lit(points), F.floor(place + reach).cast("int"))).filter("__from <= __to")
     x = F.col("x0") + (F.col("point") - 1) * F.col("__step")
     z = (x - F.col("value")) / F.col("h")
-    terms = grid.select(*g, "point", x.alias("x"), "n", "h",
-                        (F.col("c") * F.exp(-0.5 * z * z)).alias("__k"))
-    return terms.groupBy(*g, "point").agg(
-        F.max("x").alias("x"), F.sum("__k").alias("__sum"), F.max("n").alias("n"),
-        F.max("h").alias("h")) \
-        .select(*g, "point", "x", (F.col("__sum") * INV_SQRT_2PI / (F.col("n") * F.col("h"))).alias("density"),
-                "n")
+    near = joined.select(*g, "value", "c", "h", "x0", "__step", F.explode(F.sequence("__from", "__to")).alias("point"))
+    sums = near.select(*g, "point", (F.col("c") * F.exp(-0.5 * z * z)).alias("__k")).groupBy(*g, "point").agg(F.sum("__k").alias("__sum"))
+    grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    density = F.coalesce(F.col("__sum"), F.lit(0.0)) * INV_SQRT_2PI / (F.col("n") * F.col("h"))
+    return grid.join(sums, [*g, "point"], "left").select(*g, "point", x.alias("x"), density.alias("density"), "n")
 
 
 def _bandwidth_stats(long_df: DataFrame, groups: Sequence[str]) -> DataFrame:

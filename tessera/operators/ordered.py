@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import qcol
+from tessera.sources import materialize, new_location
 
 # Range buckets per group: the largest task holds about 1/BUCKETS of the
 # group's rows.
@@ -68,3 +69,21 @@ def running_sums(df: DataFrame, groups: Sequence[str], order_col: str, sums: Map
                        for name, c in sums.items()],
                      *[F.col(f"__total_{c}").alias(name) for name, c in totals.items()])
     return out if keep_bucket else out.drop(BUCKET_COL)
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's number from 1 in the given order, whatever its length.
+
+    Rows are sorted in ranges, and each range starts after those before it.
+    The sorted rows are written to the shared folder, so that they are dealt
+    out once.
+    """
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", F.monotonically_increasing_id())
+    dealt = materialize(spark, dealt, new_location(spark, "numbered"))
+    # Spark numbers rows from 0 in each partition, whose own number stands above the lowest 33 bits.
+    part, inside = F.shiftright("__at", 33), F.col("__at").bitwiseAND((1 << 33) - 1)
+    sizes = dealt.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    starts = sizes.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__before"))
+    return dealt.join(F.broadcast(starts), part == F.col("__part")) \
+        .select(*[qcol(c) for c in df.columns], (F.col("__before") + inside + 1).alias(name))

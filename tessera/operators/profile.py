@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import is_floating, missing, nan_to_null, qcol
+from tessera.operators.ordered import numbered
 from tessera.operators.quantiles import exact_quantiles
 
 
@@ -147,51 +148,40 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd
 
 
 def value_counts(df: DataFrame, col: str, value_name: str | None = None) -> DataFrame:
-    """Rows per non-null value, with a rank by count (ties to the smaller value).
-
-    The ranking window runs over the aggregated counts, one row per value.
-    """
-    from pyspark.sql import Window
+    """Rows per non-null value, with a rank by count (ties to the smaller value)."""
     name = value_name or col
     counts = df.filter(qcol(col).isNotNull()).groupBy(qcol(col).alias(name)) \
         .agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.col("n").desc(), F.col(name).asc())
-    return counts.withColumn("rank", F.row_number().over(w))
+    return numbered(counts, [F.col("n").desc(), qcol(name).asc()], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def crosstab(df: DataFrame, row: str, col: str, row_name: str | None = None,
              col_name: str | None = None) -> DataFrame:
     """Two-way counts over every seen (row, col) level pair, empty cells as 0.
 
-    Rows with a null in either key are dropped. The grid comes from a pivot
-    on the column levels (whose number Spark checks against
-    ``spark.sql.pivotMaxValues``) and is unpivoted back to long form.
+    Rows with a null in either key are dropped. All work but the count runs on
+    one row per seen pair; the levels never reach the driver.
     """
+    return _cells(df, row, col, row_name, col_name).drop("__total")
+
+
+def _cells(df: DataFrame, row: str, col: str, row_name: str | None, col_name: str | None) -> DataFrame:
+    """:func:`crosstab` with the total of each row level as ``__total``."""
     rname, cname = row_name or row, col_name or col
-    kept = df.select(qcol(row).alias(rname), qcol(col).alias(cname)) \
-        .filter(F.col(rname).isNotNull() & F.col(cname).isNotNull())
-    levels_df = kept.select(cname).distinct()
-    levels = sorted(r[0] for r in levels_df.collect())
-    if not levels:
-        return kept.select(rname, cname, F.lit(0).cast("bigint").alias("n")).limit(0)
-    wide = kept.groupBy(rname).pivot(cname, levels).agg(F.count(F.lit(1)))
-    keys = [str(v) for v in levels]
-    wide = wide.select(rname, *[F.coalesce(F.col(f"`{k}`"), F.lit(0)).cast("bigint").alias(f"c{i}")
-                                for i, k in enumerate(keys)])
-    cast_type = kept.schema[cname].dataType.simpleString()
-    pairs = F.array(*[F.struct(F.lit(v).cast(cast_type).alias("level"), F.col(f"c{i}").alias("n"))
-                      for i, v in enumerate(levels)])
-    return wide.select(rname, F.inline(pairs)).select(rname, F.col("level").alias(cname), "n")
+    counts = df.filter(qcol(row).isNotNull() & qcol(col).isNotNull()) \
+        .groupBy(qcol(row).alias(rname), qcol(col).alias(cname)).agg(F.count(F.lit(1)).alias("__n"))
+    # Every level's total needs the same counts, so Spark computes them once for all three uses.
+    rows = counts.groupBy(rname).agg(F.sum("__n").alias("__total"))
+    cols = counts.groupBy(cname).agg(F.sum("__n").alias("__of_col"))
+    grid = rows.crossJoin(cols)  # a cell for each pair of levels, which is what is asked for
+    return grid.join(counts, [rname, cname], "left") \
+        .select(rname, cname, F.coalesce("__n", F.lit(0)).cast("bigint").alias("n"), "__total")
 
 
 def crosstab_normalized(df: DataFrame, row: str, col: str, row_name: str | None = None,
                         col_name: str | None = None) -> DataFrame:
     """:func:`crosstab` plus ``share``: each cell over its row total."""
-    from pyspark.sql import Window
-    rname = row_name or row
-    ct = crosstab(df, row, col, row_name, col_name)
-    total = F.sum("n").over(Window.partitionBy(rname))
-    return ct.withColumn("share", F.col("n") / total)
+    return _cells(df, row, col, row_name, col_name).withColumn("share", F.col("n") / F.col("__total")).drop("__total")
 
 
 def class_rates(df: DataFrame, cols: Sequence[str], label: str, classes: Sequence[str]) -> DataFrame:

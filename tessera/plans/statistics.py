@@ -18,6 +18,7 @@ from tessera.plans.common import (
 )
 from tessera.plans.profiling import multilevel_categoricals
 from tessera.plans.sql_common import LABELLED_CTE, NUMERIC_FEATURES, union_per_column
+from tessera.sources import materialize, new_location
 
 # Substrings that mark class-rate columns made by target encoding.
 RATE_MARKERS = tuple(f"_{c}" for c in CLASSES)
@@ -53,6 +54,7 @@ def encoded_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     in the span of its siblings, so its inflation is infinite."""
     roles = load_roles(spark, data_dir)
     lab = labelled_enrollments(spark, data_dir).select("label", *roles.numeric, *roles.categorical)
+    lab = materialize(spark, lab, new_location(spark, "labelled_rows"))  # read by each pass below
     feats = multilevel_categoricals(lab, roles.categorical)
     enc = FT.fit_target_encoder(lab, feats, "label", CLASSES)
     encoded = enc.transform(lab)

@@ -97,9 +97,10 @@ def encoded_and_scaled(spark: SparkSession, roles: Roles, train: DataFrame, hold
     many, two = _multilevel(train, roles.categorical)
     encoder = FT.fit_target_encoder(train, many, "label", CLASSES)
     names = [*roles.numeric, *encoder.encoded_columns()]
-    raw = encoder.transform(train, fill_unseen=True)
+    raw = encoder.transform(train, fill_unseen=True).select("id", "label", *names, *two)
+    raw = materialize(spark, raw, f"{location}/train_encoded")  # scaling what is written costs no join
     scaler = FT.fit_scaler(raw, names)
-    scaled = materialize(spark, scaler.transform(raw, names).select("id", "label", *names, *two), f"{location}/train_encoded")
+    scaled = scaler.transform(raw, names)
     unseen = scaler.transform(encoder.transform(holdout, fill_unseen=True), names).select("id", "label", *names)
     return names, two, raw, scaled, unseen
 

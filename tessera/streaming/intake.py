@@ -46,11 +46,15 @@ class StreamRun:
 
 def landing_stream(spark: SparkSession, source_dir: str, schema: T.StructType, pattern: str,
                    files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files in ``source_dir`` whose names match ``pattern``, oldest first."""
+    """Stream the Parquet files in ``source_dir`` whose names match ``pattern``, oldest first.
+
+    What matches may also be a folder of Parquet files, as Spark writes a table.
+    """
+    if not set(pattern) & set("*?[{"):
+        pattern = f"[{pattern[0]}]{pattern[1:]}"  # Spark streams one file only if a pattern finds it
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+            .parquet(f"{source_dir}/{pattern}"))
 
 
 def _run(query_builder, run: StreamRun) -> None:

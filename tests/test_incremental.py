@@ -120,3 +120,15 @@ def test_forecast_accuracy_counts_labels_that_land_later(spark, sf_small, scratc
     _land(spark, labels.filter("id % 3 <> 0"), f"{scratch}/s4", f"{landing}/enrollments.parquet", "b.parquet")
     got = intake.stream_forecast_accuracy(spark, landing, work, pattern="part*.parquet").toPandas()
     assert_same_rows(got, duck(sf_small).sql(intake.STREAM_FORECAST_ACCURACY_SQL).df())
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf_small, scratch):
+    folder = f"{scratch}/tables"
+    for name in ("enrollments", "outcome_forecasts"):
+        read_table(spark, sf_small, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (intake.stream_weekly_intake, intake.stream_forecast_accuracy, intake.stream_forecast_coverage):
+        work = f"{scratch}/{job.__name__}"
+        want = job(spark, sf_small).toPandas()
+        assert len(want) > 0
+        assert_same_rows(job(spark, folder, work).toPandas(), want)
+        assert_same_rows(job(spark, folder, work).toPandas(), want)  # started again
