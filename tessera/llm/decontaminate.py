@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import qcol
-from tessera.llm.text import small_batches, text_of, without, written
+from tessera.llm.text import small_batches, text_digest, text_of, without, written
 
 # Selected places in a run of nine words; no single replaced word spoils all runs that hold it.
 MASKS = ("110110101", "101011011", "111001110")
@@ -157,6 +157,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows that hold a benchmark passage; all columns stay."""
-    found = find_passages(docs, benchmark, key, text)
-    return without(docs, written(docs.sparkSession, found.select("doc_id").distinct(), "contaminated"), key)
+    """``docs`` without the rows that hold a benchmark passage; all columns stay. Rows of one key are told apart by their texts."""
+    rows = docs.select(F.struct(qcol(key).alias("doc_id"), text_digest(text).alias("digest")).alias("row"), text_of(text).alias("text"))
+    found = find_passages(rows, benchmark, "row").select("doc_id.*").distinct()
+    return without(docs, written(docs.sparkSession, found, "contaminated"), key, text)

@@ -34,7 +34,6 @@ ROUNDS = 400
 RATE = 8.0  # how fast a length that is well covered loses weight
 AHEAD = 0.5  # a length this much better covered than the worst one waits
 TOLERANCE = 0.01  # share of any length's pieces that the program may leave
-FEW = 1000  # pieces of one length that it may leave in any case
 RANK_ROWS = 20_000  # pieces of one length that one task ranks
 # How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -130,24 +129,29 @@ def _priced(values: np.ndarray, lengths: np.ndarray, size: int) -> Counter:
 
 def plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS, rounds: int = ROUNDS) -> list[tuple[tuple[int, ...], int]]:
     """Patterns (lengths in order) and how many sequences use each, covering ``counts`` of pieces by length exactly."""
-    left = Counter({length: count for length, count in counts.items() if count})
-    made: Counter = Counter()
-    if left[size]:
-        made[(size,)] = left.pop(size)
-    allowed = {length: max(FEW, count * TOLERANCE) for length, count in left.items()}
+    pieces = Counter({length: count for length, count in counts.items() if count})
+    whole = [((size,), pieces.pop(size))] if pieces[size] else []
+    # Many lengths of few pieces each can leave the program little to repeat; best fit alone then needs fewer sequences.
+    best = min(_programmed(pieces, size, rounds), _best_fit(+pieces, size), key=Counter.total)
+    return sorted([*whole, *best.items()], reverse=True)
+
+
+def _programmed(pieces: Counter, size: int, rounds: int) -> Counter:
+    """Patterns and their uses from the linear program, with best fit for what rounding leaves."""
+    left, made = +pieces, Counter()
+    allowed = {length: count * TOLERANCE for length, count in left.items()}
     while any(count > allowed[length] for length, count in left.items()):
         before = left.total()
         for pattern, use in _program(left, size, rounds).most_common():
-            times = min([int(use), *(left[n] // k for n, k in Counter(pattern).items())])
+            # Rounded up as long as there are pieces, so that patterns of less than one use count too.
+            times = min([math.ceil(use), *(left[n] // k for n, k in Counter(pattern).items())])
             if times:
                 made[pattern] += times
                 left.subtract({n: k * times for n, k in Counter(pattern).items()})
         left = +left
         if left.total() > before / 2:  # many lengths with few patterns in common, which best fit packs as full
             break
-    for pattern, times in _best_fit(+left, size):
-        made[pattern] += times
-    return sorted(made.items(), reverse=True)
+    return made + _best_fit(+left, size)
 
 
 def _program(left: Counter, size: int, rounds: int) -> Counter:
@@ -169,8 +173,9 @@ def _program(left: Counter, size: int, rounds: int) -> Counter:
     return Counter({pattern: use * scale for pattern, use in uses.items()})
 
 
-def _best_fit(left: Counter, size: int) -> Iterator[tuple[tuple[int, ...], int]]:
-    """Patterns for what rounding left: each opens with the longest piece and is filled as full as the others allow."""
+def _best_fit(left: Counter, size: int) -> Counter:
+    """Patterns and their uses: each opens with the longest piece and is filled as full as the others allow."""
+    made: Counter = Counter()
     while left:
         longest = max(left)
         left[longest] -= 1
@@ -191,7 +196,8 @@ def _best_fit(left: Counter, size: int) -> Iterator[tuple[tuple[int, ...], int]]
         times = max(1, min(left[n] // k for n, k in Counter(pattern).items()))
         left.subtract({n: k * times for n, k in Counter(pattern).items()})
         left = +left
-        yield pattern, times
+        made[pattern] += times
+    return made
 
 
 @dataclass

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import qcol
 from tessera.llm.components import connected_components
-from tessera.llm.text import small_batches, text_of, without, written
+from tessera.llm.text import small_batches, text_digest, text_of, without, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3  # two halves, one of which then differs in at most one bit
@@ -44,13 +44,14 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a signed 64-bit number) of every whole text; null counts as empty."""
+    """``doc_id``, ``fingerprint`` (a signed 64-bit number) and ``digest`` of every whole text; null counts as empty."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = np.fromiter((fingerprint(t.as_py(), words) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), batch.column(2)], names=["doc_id", "fingerprint", "digest"])
 
-    return docs.select(qcol(key).cast("long"), text_of(text)).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    return docs.select(qcol(key).cast("long"), text_of(text), text_digest(text)) \
+        .mapInArrow(hashed, "doc_id bigint, fingerprint bigint, digest string")
 
 
 def linked_groups(values: np.ndarray, low: int = 0, width: int = 64, max_bits: int = MAX_BITS) -> list[np.ndarray]:
@@ -141,22 +142,40 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and
     ``component_id``. Texts are lower-cased (A to Z) and split at white space;
     a text of fewer than ``words`` words is one shingle. Null and empty texts
-    have the fingerprint zero and are linked like any other. A row whose key is
-    null takes part with the others of its fingerprint and never names a
-    component unless it is alone; other columns are ignored.
+    have the fingerprint zero and are linked like any other. Rows whose key is
+    null are linked too, but name a component only if it has no key at all;
+    other columns are ignored.
     """
+    return _classes(docs, key, text, words, max_bits) \
+        .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _classes(docs: DataFrame, key: str, text: str, words: int, max_bits: int) -> DataFrame:
+    """The rows of :func:`fingerprints` with their ``component_id`` and ``root``, the smallest fingerprint of the component."""
     spark = docs.sparkSession
     prints = written(spark, fingerprints(docs, key, text, words), "fingerprints")
-    distinct = written(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
-    components = connected_components(near_links(distinct.filter("node IS NOT NULL"), max_bits))
-    classes = distinct.join(components, "node", "left") \
-        .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint") \
-        .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    # Fingerprints are the nodes: keys may stand for several texts.
+    distinct = written(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprints")
+    components = connected_components(near_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits))
+    linked = components.join(distinct, F.col("node") == F.col("fingerprint")).groupBy("component").agg(F.min("least").alias("named"))
+    linked = written(spark, components.join(linked, "component").select("node", "component", "named"), "components")
+    alone = F.col("node").isNull()
+    classes = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left") \
+        .select("fingerprint", F.coalesce("component", "fingerprint").alias("root"), F.when(alone, F.col("least")).otherwise(F.col("named")).alias("component_id"))
+    return prints.join(classes, "fingerprint")
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest key; all columns stay."""
-    found = written(docs.sparkSession, near_duplicates(docs, key, text, words, max_bits), "near_duplicates")
-    return without(docs, found.filter("doc_id <> component_id"), key)
+    """``docs`` with one row of each group of near duplicates, the one with the smallest key; all columns stay.
+
+    Null keys come last, and rows of one key are told apart by their texts. Rows with an equal key and text merge.
+    """
+    found = written(docs.sparkSession, _classes(docs, key, text, words, max_bits), "near_duplicates")
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest")
+    groups = found.groupBy("root").agg(F.min(row).alias("stays"), F.max(row).alias("other")).filter("stays <> other").select("root", "stays")
+    dropped = found.select("root", "doc_id", "digest", row.alias("row")).join(groups, "root") \
+        .filter("NOT row <=> stays").select("doc_id", "digest")
+    left = without(docs, written(docs.sparkSession, dropped, "near_copies"), key, text)
+    repeated = found.groupBy("doc_id", "digest").count().filter("count > 1").limit(1).count()
+    return left.withColumn("__digest", text_digest(text)).dropDuplicates([key, "__digest"]).drop("__digest") if repeated else left

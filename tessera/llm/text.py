@@ -31,14 +31,21 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return materialize(spark, df, new_location(spark, name))
 
 
-def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose key isn't in ``dropped``, with all their columns.
+def text_digest(column: str = "text") -> Column:
+    return F.sha2(text_of(column), 256)
 
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose key and text aren't in ``dropped`` (``doc_id``, ``digest``), with all their columns.
+
+    Keys may be null or stand for several texts, so a row is told by both.
     ``dropped`` must be cheap to read twice: its size decides whether it is
-    broadcast. Null keys match null keys.
+    broadcast.
     """
-    ids = dropped.select(qcol(key).alias("__dropped"))
-    return sized_join(docs, ids, docs[key].eqNullSafe(ids["__dropped"]), "left_anti")
+    marked = docs.withColumn("__digest", text_digest(text))
+    gone = dropped.select(F.col("doc_id").alias("__dropped"), F.col("digest").alias("__copy"))
+    same = marked[key].eqNullSafe(gone["__dropped"]) & (marked["__digest"] == gone["__copy"])
+    return sized_join(marked, gone, same, "left_anti").drop("__digest")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

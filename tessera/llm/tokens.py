@@ -49,14 +49,15 @@ class PieceCounter:
         while end < len(raw):
             # A chunk starts a character early: the model puts a space before it, which can't reach past kept_from.
             first = _character_start(raw, kept_from - 1) if kept_from else 0
-            next_end, overlap, at = _character_start(raw, end + self.chunk), self.overlap, None
+            # While no boundary is proven, chunks double, so that an unbroken text isn't encoded over and over.
+            next_end, overlap, at = _character_start(raw, end + max(self.chunk, end - kept_from)), self.overlap, None
             while at is None:
                 begin = max(first, _character_start(raw, end - overlap))
                 right = Chunk(self.model, raw, begin, next_end)
                 at = self._common(raw, left, right)
                 if begin == first:
                     break
-                overlap *= 4
+                overlap *= 16
             if at is not None:
                 total += left.before(at) - left.before(kept_from)
                 kept_from = at

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from math import log10
@@ -48,6 +49,15 @@ def test_spliced_token_counts_equal_direct_ones():
     assert counter.count(texts) == [len(ids) for ids in counter.model.encode(texts)]
 
 
+def test_long_unbroken_texts_take_a_few_times_the_direct_way():
+    counter = tokens.PieceCounter(tokenizer_path("piece_bpe_32k.model"))
+    text = "".join(random.Random(5).choices("acgt", k=400_000))
+    start = time.process_time()
+    want = len(counter.model.encode(text))
+    direct = time.process_time() - start
+    assert counter.count([text]) == [want] and time.process_time() - start - direct < 12 * direct + 1
+
+
 def test_token_counts_of_odd_rows(odd, nothing):
     got = sorted(tuple(r) for r in tokens.count_tokens(odd, tokenizer_path("piece_bpe_32k.model")).collect())
     assert len(got) == 11 and got[0] == (1, 0, 0, False) and got[6][3]
@@ -152,6 +162,20 @@ def test_plan_fills_sequences_with_one_hot_short_length(counts, most):
     assert used == counts and sum(times for _, times in patterns) <= most
 
 
+def test_the_program_plans_most_of_a_few_hundred_pieces(monkeypatch):
+    left = []
+    best_fit = packing._best_fit
+    monkeypatch.setattr(packing, "_best_fit", lambda pieces, size: left.append(pieces.total()) or best_fit(pieces, size))
+    counts = Counter(np.random.default_rng(1).integers(50, 700, 300).tolist())
+    made = packing._programmed(counts, 1024, packing.ROUNDS)
+    assert left[0] < 100 and made.total() <= 1.02 * sum(n * k for n, k in counts.items()) / 1024 + 1
+
+
+def test_very_long_white_space_is_packed(spark):
+    rows = packing.pack(docs(spark, [(1, "a" + " " * 1_000_000 + "b")]), tokenizer_path("byte_bpe_50k.json")).toPandas()
+    assert rows.length.sum() == 1_000_002 and rows.groupby("sequence_id").length.sum().max() <= 1024
+
+
 def test_strict_personal_data_equals_plain_patterns():
     rng = random.Random(3)
     plain = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -211,6 +235,7 @@ def test_scores_equal_plain_counts_and_prices_sum_to_one(spark, odd, nothing):
         assert row.base_score == pytest.approx(sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words))
         assert row.score < 0
     assert lm.score(nothing, held_out).count() == 0
+    assert all(r.score < 0 and r.n_known == 0 for r in lm.score(odd, F.lit(True)).collect())  # nothing to learn from
     model = lm.BitModel.of(np.zeros((len(lm.ORDERS), 1 << lm.TABLE_BITS, 2), np.float32))
     lm.count_bits([b"ab", b"abc", b"b"], model.counts)
     one_letter = [b"", *(bytes([i]) for i in range(1, 256))]
