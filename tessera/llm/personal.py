@@ -3,7 +3,9 @@
 Strict patterns with their checks find the plain forms. Loose generators
 propose further, overlapping spans; boosted trees judge them by format and
 context, and a threshold that is calibrated on spans they haven't seen decides
-which are added.
+which are added. The trees learn from plain forms that are rewritten as people
+disguise or shorten them, and from spans that fail a check and so can't be
+personal data.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from tessera.llm.text import small_batches, text_of, written
 KINDS = ("email", "ip", "card", "phone")
 FIT_ROWS = 20_000
 PRECISION = 0.99
-LEAST_FIT = 100  # spans of either sort, below which no trees are fitted
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,6 +41,7 @@ LOOSE = (
     ("card", re.compile(r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{2,6}){2,4}(?![0-9])")),
     ("phone", re.compile(r"(?<![\w.])[+(]{0,2}[0-9]{1,4}\)?(?:[ ./-]?\(?[0-9]{2,5}\)?){2,5}(?![\w])")),
 )
+DATE = re.compile(r"(?:19|20)[0-9]{2}[-./ ][0-9]{1,2}[-./ ][0-9]{1,2}|[0-9]{1,2}[-./ ][0-9]{1,2}[-./ ](?:19|20)[0-9]{2}")
 HINTS = re.compile(r"(?i)(mail|kontakt|contact|correo|courriel|tel|phone|call|fon|mobil|fax|card|karte|carte|tarjeta|visa|host|server|addr|ip)\W*\w*\W*$")
 
 
@@ -77,29 +79,62 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def loose_spans(text: str) -> Iterator[tuple[int, int, int, list[float]]]:
-    """(kind's number, start, end, features) of everything that might be personal data."""
-    if not NUMBER.search(text) and "@" not in text and "at" not in text:
-        return
+def features(kind: int, before: str, span: str, after: str) -> list[float]:
+    """The format of a span and what stands next to it."""
+    digits, groups = re.sub(r"[^0-9]", "", span), [len(g) for g in re.findall(r"[0-9]+", span)]
+    return [float(x) for x in (
+        kind, len(span), len(digits), len(groups), max(groups, default=0), min(groups, default=0), len(re.findall(r"[ ().-]", span)),
+        kind == 2 and passes_luhn(digits), "@" in span, bool(HINTS.search(before[-24:])), before[-1:].isspace() or not before,
+        after[:1].isspace(), max(map(int, re.findall(r"[0-9]{1,9}", span)), default=0) <= 255)]
+
+
+def impossible(kind: int, span: str) -> bool:
+    """Whether a loose span fails a check that its kind must pass."""
+    digits, groups = re.sub(r"[^0-9]", "", span), re.findall(r"[0-9]+", span)
+    if KINDS[kind] == "ip":
+        return ":" not in span and (len(groups) != 4 or any(int(g) > 255 for g in groups))
+    if KINDS[kind] == "card":
+        return not (13 <= len(digits) <= 19 and passes_luhn(digits))
+    return KINDS[kind] == "phone" and (not 7 <= len(digits) <= 15 or len(groups) < 2 or bool(DATE.fullmatch(span)))
+
+
+def rewritten(kind: int, span: str) -> str | None:
+    """A plain form as it is often written instead; None for addresses of machines."""
+    digits = re.sub(r"[^0-9]", "", span)
+    if KINDS[kind] == "email":
+        return span.replace("@", " (at) ").replace(".", " (dot) ") if len(digits) % 2 else span.replace("@", " [at] ")
+    if KINDS[kind] == "card":
+        return ".".join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    if KINDS[kind] == "phone":  # without the country's number
+        own = digits[-10:]
+        return f"({own[:3]}) {own[3:6]}-{own[6:]}" if int(digits) % 2 else f"{own[:3]} {own[3:6]} {own[6:]}"
+    return None
+
+
+def loose_spans(text: str, plain: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, list[float]]]:
+    """(kind's number, start, end, example, features) of everything that might be personal data.
+
+    ``example`` is 1 for a rewritten plain form, 0 for a span that can't be
+    personal data, and -1 for a span to be judged. Spans that touch a plain form are left out.
+    """
+    for kind, start, end in plain:
+        other = rewritten(kind, text[start:end])
+        if other and LOOSE[kind][1].fullmatch(other):
+            yield kind, start, end, 1, features(kind, text[max(0, start - 24):start], other, text[end:end + 1])
+    numbers = bool(NUMBER.search(text))
     for kind, (_, pattern) in enumerate(LOOSE):
-        if kind and not NUMBER.search(text):
-            continue
-        if not kind and not ("@" in text or "(at)" in text or "[at]" in text or " dot " in text):
+        if not (numbers if kind else any(mark in text for mark in ("@", "(at)", "[at]", " dot "))):
             continue
         for m in pattern.finditer(text):
-            span, before = m.group(), text[max(0, m.start() - 24):m.start()]
-            digits = re.sub(r"[^0-9]", "", span)
-            groups = [len(g) for g in re.findall(r"[0-9]+", span)]
-            yield kind, m.start(), m.end(), [
-                float(kind), float(len(span)), float(len(digits)), float(len(groups)), float(max(groups, default=0)), float(min(groups, default=0)),
-                float(len(re.findall(r"[ ().-]", span))), float(kind == 2 and passes_luhn(digits)), float("@" in span), float(bool(HINTS.search(before))),
-                float(before[-1:].isspace() or not before), float(text[m.end():m.end() + 1].isspace()), float(max(map(int, re.findall(r"[0-9]{1,9}", span)), default=0) <= 255)]
+            if not any(m.start() < end and start < m.end() for _, start, end in plain):
+                yield kind, m.start(), m.end(), -1 + impossible(kind, m.group()), \
+                    features(kind, text[max(0, m.start() - 24):m.start()], m.group(), text[m.end():m.end() + 1])
 
 
 def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The strict and loose spans of each text, with a number for each row."""
     span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-    loose = pa.struct([*span, ("plain", pa.int32()), ("features", pa.list_(pa.float64()))])
+    loose = pa.struct([*span, ("example", pa.int32()), ("features", pa.list_(pa.float64()))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -111,10 +146,7 @@ def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                 text = value.as_py()
                 plain = strict_spans(text)
                 strict.append([dict(zip(("kind", "start", "end"), s)) for s in plain])
-                # A loose span is an example of personal data if it is a plain form, and none if it touches no plain form.
-                others.append([{"kind": k, "start": s, "end": e, "features": f,
-                                "plain": 1 if (k, s, e) in plain else -1 if any(s < b and a < e for _, a, b in plain) else 0}
-                               for k, s, e, f in loose_spans(text)])
+                others.append([dict(zip(("kind", "start", "end", "example", "features"), s)) for s in loose_spans(text, plain)])
             yield pa.RecordBatch.from_arrays([pa.array(range(row, row + batch.num_rows), pa.int64()), batch.column(0),
                                               pa.array(strict, pa.list_(span)), pa.array(others, pa.list_(loose))],
                                              names=["row", "doc_id", "strict", "loose"])
@@ -123,31 +155,35 @@ def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     fields = "kind: int, start: int, end: int"
     return docs.select(qcol(key), text_of(text)).mapInArrow(
         find, f"row bigint, doc_id {docs.schema[key].dataType.simpleString()}, strict array<struct<{fields}>>, "
-              f"loose array<struct<{fields}, plain: int, features: array<double>>>")
+              f"loose array<struct<{fields}, example: int, features: array<double>>>")
 
 
 def judged(spans: DataFrame, fit_rows: int = FIT_ROWS, precision: float = PRECISION) -> DataFrame | None:
-    """The loose spans that boosted trees take for personal data; None if there are too few to learn from.
+    """The loose spans that boosted trees take for personal data; None if one sort of examples is missing.
 
-    The trees learn from at most ``fit_rows`` spans, chosen by hash. The
-    threshold is the lowest that reaches ``precision`` on a quarter of them
+    The trees learn from at most about ``fit_rows`` examples, chosen by hash.
+    The threshold is the lowest that reaches ``precision`` on a quarter of them
     that is kept apart.
     """
-    rows = spans.withColumn("x", array_to_vector("features")).withColumn("draw", F.pmod(F.xxhash64("row", "start"), F.lit(1 << 20)))
-    counts = {row["plain"]: row["count"] for row in spans.groupBy("plain").count().collect()}
-    if min(counts.get(0, 0), counts.get(1, 0)) < LEAST_FIT:
+    rows = spans.withColumn("x", array_to_vector("features")).withColumn("draw", F.pmod(F.xxhash64("row", "start", "example"), F.lit(1 << 20)))
+    counts = {row["example"]: row["count"] for row in spans.groupBy("example").count().collect()}
+    if not (counts.get(0) and counts.get(1)):
         return None
-    known = rows.filter("plain >= 0")
-    sample = known.filter(F.col("draw") < (1 << 20) * min(1.0, fit_rows / (counts[0] + counts[1])))
+    examples = rows.filter("example >= 0")
+    sample = examples.filter(F.col("draw") < (1 << 20) * min(1.0, fit_rows / (counts[0] + counts[1])))
     kept_apart = F.pmod(F.xxhash64("draw"), F.lit(4)) == 0
-    trees = GBTClassifier(featuresCol="x", labelCol="plain", maxIter=20, maxDepth=3, seed=42).fit(sample.filter(~kept_apart).select("x", "plain"))
+    learned = sample.filter(~kept_apart).select("x", "example")
+    if learned.select("example").distinct().count() < 2:
+        return None
+    trees = GBTClassifier(featuresCol="x", labelCol="example", maxIter=20, maxDepth=3, seed=42).fit(learned)
     chance = vector_to_array("probability")[1]
-    tested = trees.transform(sample.filter(kept_apart)).select(chance.alias("p"), "plain").toPandas().sort_values("p", ascending=False)
-    reached = tested["plain"].expanding().mean().to_numpy() >= precision
-    if not reached.any():
+    tested = trees.transform(sample.filter(kept_apart)).select(chance.alias("p"), "example").toPandas().sort_values("p", ascending=False)
+    # Equal chances stand or fall together.
+    reached = tested.groupby("p", sort=False)["example"].agg(["sum", "count"]).cumsum()
+    reached = reached[reached["sum"] >= precision * reached["count"]]
+    if reached.empty:
         return None
-    threshold = float(tested["p"].to_numpy()[reached.nonzero()[0].max()])
-    return trees.transform(rows.filter("plain = 0")).filter(chance >= threshold).select("row", "kind", "start", "end")
+    return trees.transform(rows.filter("example = -1")).filter(chance >= float(reached.index.min())).select("row", "kind", "start", "end")
 
 
 def _written_out(spans: Column) -> Column:

@@ -224,6 +224,16 @@ def test_toxicity_finds_misspelled_forms_of_a_stem_and_short_terms(spark):
     assert model.stems and [lexicon.edits(w) for w in ("blockheads", "blokheads", "blokhead", "oaf", "river")] == [0, 1, 1, 0, -1]
 
 
+def test_disguised_and_national_forms_are_added(spark):
+    rng = random.Random(10)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    texts = [f"call +49 {number(3)} {number(7)} or write {rng.choice(WORDS)}@{rng.choice(WORDS)}.example today" for _ in range(150)]
+    texts += [f"order {number(4)} {number(4)} {number(4)} {number(3)} was sent on 2024-0{rng.randint(1, 9)}-1{rng.randint(0, 9)} with part {number(9)}" for _ in range(150)]
+    texts += ["call (017) 555-7713 today", "write river (at) stone (dot) example today", "order 4111 1111 1111 1112 was sent", "part 27395915 is here"]
+    got = {r.doc_id: r.spans for r in personal.personal_data(docs(spark, list(enumerate(texts)))).collect()}
+    assert got[300] == "phone:5:19" and got[301] == "email:6:36" and got[302] == got[303] == ""
+
+
 def test_scores_equal_plain_counts_and_prices_sum_to_one(spark, odd, nothing):
     held_out = F.col("doc_id") == 7
     got = sorted(lm.score(odd, held_out).collect(), key=lambda r: r.doc_id)
