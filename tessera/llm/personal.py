@@ -102,7 +102,8 @@ def rewritten(kind: int, span: str) -> str | None:
     """A plain form as it is often written instead; None for addresses of machines."""
     digits = re.sub(r"[^0-9]", "", span)
     if KINDS[kind] == "email":
-        return span.replace("@", " (at) ").replace(".", " (dot) ") if len(digits) % 2 else span.replace("@", " [at] ")
+        name, host = span.split("@")
+        return f"{name} (at) {host.replace('.', ' (dot) ')}" if len(span) % 2 else f"{name} [at] {host}"
     if KINDS[kind] == "card":
         return ".".join(digits[i:i + 4] for i in range(0, len(digits), 4))
     if KINDS[kind] == "phone":  # without the country's number
