@@ -8,6 +8,7 @@ from tessera.functions.columns import (
     class_name,
     clean_label,
     holdout_flag,
+    in_utc,
     is_floating,
     missing,
     month_start,
@@ -25,6 +26,7 @@ __all__ = [
     "class_name",
     "clean_label",
     "holdout_flag",
+    "in_utc",
     "is_floating",
     "missing",
     "month_start",

@@ -97,11 +97,16 @@ def argmax_class(probabilities: Sequence[Column], classes: Sequence[str] = CLASS
     return out
 
 
+def in_utc(ts: Column) -> Column:
+    """``ts`` as a clock in UTC shows it, whatever the session's time zone."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
 def week_start(ts: Column) -> Column:
     """Monday (UTC) that starts the week holding ``ts``."""
-    return F.to_date(F.date_trunc("week", ts))
+    return F.to_date(F.date_trunc("week", in_utc(ts)))
 
 
 def month_start(ts: Column) -> Column:
     """First day (UTC) of the month holding ``ts``."""
-    return F.to_date(F.date_trunc("month", ts))
+    return F.to_date(F.date_trunc("month", in_utc(ts)))

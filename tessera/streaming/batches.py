@@ -15,11 +15,13 @@ day's last delta.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import in_utc
 from tessera.sources import new_location, read_table
 
 COMMIT_SCHEMA = "run int, day date, n_rows bigint, delta string"
@@ -76,7 +78,7 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str, stop_after:
     ``stop_after`` ends the run after that many days (to stop and restart on
     purpose).
     """
-    dated = source.withColumn("day", F.to_date("ingested_at"))
+    dated = source.withColumn("day", F.to_date(in_utc(F.col("ingested_at"))))
     done = {row["day"]: row for row in commits(spark, root).collect()}
     counts = {row["day"]: row["count"] for row in dated.groupBy("day").count().collect()}
     pending = sorted(day for day, count in counts.items() if day not in done or done[day]["n_rows"] != count)[:stop_after]
@@ -84,7 +86,8 @@ def merge_batches(spark: SparkSession, source: DataFrame, root: str, stop_after:
         run = max((row["run"] for row in done.values()), default=0) + 1
         delta = new_location(spark, "deltas", root)
         # The range reaches the scan as a filter; the days themselves decide.
-        span = F.col("ingested_at").between(F.lit(str(pending[0])).cast("timestamp"), F.date_add(F.lit(pending[-1]), 1).cast("timestamp"))
+        first, after = (F.lit(f"{day} 00:00:00 UTC").cast("timestamp") for day in (pending[0], pending[-1] + timedelta(days=1)))
+        span = F.col("ingested_at").between(first, after)
         batch_summary(dated.filter(span & F.col("day").isin(pending)), "day").sort("day").write.parquet(delta)
         records = spark.createDataFrame([(run, day, counts[day], delta) for day in pending], COMMIT_SCHEMA)
         records.coalesce(1).write.mode("append").parquet(f"{root}/commits")

@@ -8,6 +8,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from tessera.functions import month_start, week_start
 from tessera.operators.versions import latest_per_key
 from tessera.sources import read_table
 from tessera.streaming import batches, intake
@@ -132,3 +133,17 @@ def test_tables_stored_as_folders_stream_like_single_files(spark, sf_small, scra
         assert len(want) > 0
         assert_same_rows(job(spark, folder, work).toPandas(), want)
         assert_same_rows(job(spark, folder, work).toPandas(), want)  # started again
+
+
+def test_weeks_months_and_days_follow_utc_in_any_session(spark, scratch):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    rows = spark.createDataFrame([(1, 1717200000), (2, 1717372800), (3, 1717286399)], "id long, s long") \
+        .select("id", F.lit("Graduate").alias("target"), F.timestamp_seconds("s").alias("ingested_at"))  # 1 and 3 June 2024, midnight; 1 June, last second
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [(str(r.w), str(r.m)) for r in rows.select(week_start(F.col("ingested_at")).alias("w"), month_start(F.col("ingested_at")).alias("m")).collect()]
+        assert got == [("2024-05-27", "2024-06-01"), ("2024-06-03", "2024-06-01"), ("2024-05-27", "2024-06-01")]
+        assert batches.merge_batches(spark, rows, scratch).count() == 3
+        assert {str(r.day): r.n_rows for r in batches.commits(spark, scratch).collect()} == {"2024-06-01": 2, "2024-06-03": 1}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
