@@ -69,11 +69,29 @@ def test_exact_duplicates_equal_a_plain_grouping(odd, nothing):
     groups = {text: [i for i, other in rows if other == text] for _, text in rows}
     want = sorted((i, min(groups[t]), len(groups[t]), i == min(groups[t]), hashlib.sha256(t.encode()).hexdigest()) for i, t in rows)
     for size in (1, 50_000):
-        assert sorted(tuple(r) for r in exact.exact_duplicates(odd, bucket_entries=size).collect()) == want
+        assert sorted(tuple(r) for r in exact.exact_duplicates(odd, bucket_addresses=size).collect()) == want
     assert sorted(r.doc_id for r in exact.one_of_each(odd).collect()) == [1, 3, 4, 6, 7, 8, 9, 10]
     assert exact.exact_duplicates(nothing).count() == 0
 
 
+def test_texts_with_one_address_are_chained_and_told_apart(spark):
+    rows = [(1, "a"), (2, "b"), (3, "a"), (4, "c"), (5, "b"), (None, "c"), (6, "d")]
+    got = exact.exact_duplicates(docs(spark, rows), address=lambda text: F.when(text == "d", F.lit(-1)).otherwise(F.lit(7)).cast("long"))
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in got.collect()} == {1: (1, 2), 2: (2, 2), 3: (1, 2), 4: (4, 2), 5: (2, 2), None: (4, 2), 6: (6, 1)}
+
+
+def test_the_directory_splits_full_buckets_only(spark):
+    crowded = [(1 << 62) + i * (1 << 50) for i in range(200)] + [-i * (1 << 57) - 1 for i in range(40)]
+    slots, bits = exact.directory(spark.createDataFrame([(a,) for a in crowded], "address long"), 64)
+    leads = {r.slot: r.bucket for r in slots.collect()}
+    buckets = Counter(leads[(a % (1 << 64)) >> 64 - bits] for a in crowded)
+    assert len(leads) == len({(a % (1 << 64)) >> 64 - bits for a in crowded}) and buckets[3] == 40
+    for bucket, held in buckets.items():  # each is a prefix of its addresses, and full only if no bit is left
+        length = bucket.bit_length() - 1
+        assert all((1 << length) + ((a % (1 << 64)) >> 64 - length) == bucket for a in crowded if leads[(a % (1 << 64)) >> 64 - bits] == bucket)
+        assert held <= 64 or length == bits
+
+
 def test_exact_copies_go_by_key_and_text(spark):
     rows = [(None, "a"), (None, "b"), (None, "b"), (None, "c"), (1, "c"), (2, "c"), (2, "d"), (2, "e"), (2, "e")]
     left = exact.one_of_each(docs(spark, rows)).collect()
