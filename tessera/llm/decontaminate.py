@@ -3,7 +3,8 @@
 A seed is a fixed mask over a run of words: the words that it selects are
 hashed, the others are ignored, so a hit survives a replaced word at any
 ignored place. Hashes of the training texts are joined to those of the
-benchmark; around each hit the two texts are then compared word by word.
+benchmark; around each hit the two texts are then compared word by word. An
+item shorter than the masks has one seed, of all its words.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import qcol
-from tessera.llm.text import small_batches, text_digest, text_of, without, written
+from tessera.llm.text import WHITE_SPACE, small_batches, text_digest, text_of, without, written
 
 # Selected places in a run of nine words; no single replaced word spoils all runs that hold it.
 MASKS = ("110110101", "101011011", "111001110")
 MIN_WORDS = 13  # shorter agreements are common phrases
+MIN_ITEM_WORDS = 5  # items of fewer words are common phrases themselves
 MIN_SHARE = 0.8
 CONTEXT = 32  # words kept on either side of a hit for the comparison
 FILTER_BITS = 22
@@ -47,6 +49,11 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return found
 
 
+def whole_mask(words: int) -> str:
+    """The mask of an item that is shorter than the others' masks: it selects every word."""
+    return "1" * words
+
+
 def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two places of each seed in the filter, from bits that don't overlap."""
     size = np.uint64((1 << FILTER_BITS) - 1)
@@ -74,7 +81,7 @@ def _seeds_of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         keys, seeds, places, words = [], [], [], []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             hashed = word_hashes(text)
-            for mask in MASKS:
+            for mask in MASKS if len(hashed) >= len(MASKS[0]) else [whole_mask(len(hashed))] if len(hashed) >= MIN_ITEM_WORDS else ():
                 found = seed_hashes(hashed, mask)
                 keys += [key] * len(found)
                 seeds.append(found)
@@ -89,9 +96,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
     One row per ``doc_id`` and ``item_id``: ``n_words`` of the passage and the
     ``share`` of them that are equal in both texts. A passage has at least
-    ``min_words`` words, or those of the whole item if it is shorter. Null and
-    empty texts and items of fewer than nine words give no row; repeated rows
-    and items count once.
+    ``min_words`` words, or those of the whole item if it is shorter; items of
+    five to eight words count only where every word is equal. Null and empty
+    texts and items of fewer than five words give no row; repeated rows and
+    items count once.
     """
     spark, item_type = docs.sparkSession, benchmark.schema[item_key].dataType.simpleString()
     items = benchmark.select(qcol(item_key).alias("item_id"), text_of(item_text).alias("item")).distinct()
@@ -102,6 +110,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[slots.distinct().toArrow().column(0).to_numpy()] = True
     shared = spark.sparkContext.broadcast(np.packbits(wanted))
+    length = F.size(F.split(F.trim(F.regexp_replace("item", WHITE_SPACE, " ")), " "))
+    short = items.select(length.alias("n")).filter(F.col("n").between(MIN_ITEM_WORDS, len(MASKS[0]) - 1)).distinct().collect()
+    masks = [*MASKS, *(whole_mask(row.n) for row in short)]  # at most four more
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(shared.value).view(bool)
@@ -110,7 +121,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = word_hashes(value.as_py())
                 hits = []
-                for mask in MASKS:
+                for mask in masks:
                     found = seed_hashes(words, mask)
                     one, two = _slots(found)
                     at = np.flatnonzero(known[one])

@@ -144,6 +144,33 @@ def test_passages_survive_replaced_words(spark, nothing):
     assert decontaminate.find_passages(nothing, benchmark).count() == 0
 
 
+def test_passages_equal_a_comparison_at_every_place(spark):
+    rng, masked = random.Random(12), np.random.default_rng(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    items = [[word() for _ in range(rng.randint(13, 40))] for _ in range(12)]
+    texts = []
+    for i in range(150):
+        change = masked.uniform(0, 0.25)
+        passage = [word() if masked.random() < change else w for w in items[i % 12][:rng.randint(10, 40)]]
+        texts.append([*(word() for _ in range(rng.randint(0, 30))), *passage, *(word() for _ in range(rng.randint(0, 30)))])
+    hashed = [decontaminate.word_hashes(" ".join(words)) for words in items]
+    def share_a_passage(words, item):
+        return any(decontaminate.longest_overlap(words[max(0, at):at + len(item)], item[max(0, -at):len(words) - at], 13, 0.8)[0]
+                   for at in range(-len(item) + 13, len(words) - 12))
+    want = {(i, k) for i, words in enumerate(texts) for k, item in enumerate(hashed) if share_a_passage(decontaminate.word_hashes(" ".join(words)), item)}
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs(spark, [(i, " ".join(words)) for i, words in enumerate(texts)]), benchmark).collect()}
+    assert len(want) > 80 and got <= want and len(got) >= 0.98 * len(want)
+
+
+def test_short_items_are_found_whole(spark):
+    benchmark = spark.createDataFrame([(1, "Which river is  the longest"), (2, "How many legs does a spider normally have"), (3, "yes or no")], "item_id long, text string")
+    table = docs(spark, [(1, "he asked which river is the longest of all"), (2, "how many legs does a spider have normally"), (3, "which river is longest, yes or no"),
+                         (4, "How many legs\ndoes a spider normally have"), (5, "which river is")])
+    got = {(r.doc_id, r.item_id, r.n_words, r.share) for r in decontaminate.find_passages(table, benchmark).collect()}
+    assert got == {(1, 1, 5, 1.0), (4, 2, 8, 1.0)}
+
+
 def test_packing_is_gapless_and_cuts_only_long_documents(odd, nothing):
     from tokenizers import Tokenizer
 
