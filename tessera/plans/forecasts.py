@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import CLASSES
+from tessera.operators import calibration as CB
 from tessera.operators import evaluate as EV
 from tessera.plans.common import truth_by_id
 from tessera.plans.sql_common import CLEAN_LABEL, CURRENT_CTE, union_per_column
@@ -107,6 +108,21 @@ def forecast_equity(spark: SparkSession, data_dir: str) -> DataFrame:
                             "n_others", F.try_divide("alarms", "n_others").alias("false_alarm_rate"))
 
 
+def calibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropout probability that known outcomes bear out for each forecast's dropout score.
+
+    Every model has its own curve, learned from its forecasts with a known
+    outcome. The curves are saved for later forecasts next to the calibrated ones.
+    """
+    forecasts = unique_forecasts(spark, data_dir).select("forecast_id", "id", "model", "score_dropout")
+    joined = forecasts.join(truth_by_id(spark, data_dir), "id", "left").withColumn("left", F.col("truth") == "Dropout").drop("truth")
+    joined = materialize(spark, joined, new_location(spark, "forecasts_with_outcome"))
+    curves = CB.fit_curves(joined, "model", "score_dropout", "left")
+    materialize(spark, CB.curve_table(joined, curves, "model", "score_dropout", "p_dropout"), new_location(spark, "calibration_curves"))
+    calibrated = CB.calibrate(joined, curves, "model", "score_dropout", "p_dropout").select("forecast_id", "id", "model", "p_dropout")
+    return materialize(spark, calibrated, new_location(spark, "calibrated_forecasts"))
+
+
 def coverage(forecasts: DataFrame, truth: DataFrame) -> DataFrame:
     """Per model: forecasts, copies, unknown students, missing labels, predictions and scores.
 

@@ -1,4 +1,4 @@
-"""Students still enrolled, ranked by their risk of dropping out."""
+"""Who is at risk of dropping out: single students, and groups that share traits."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import nan_to_null, qcol
 from tessera.operators import features as FT
 from tessera.operators import models as M
+from tessera.operators.profiles import risk_profiles
 from tessera.plans.common import labelled_enrollments, load_roles
 from tessera.plans.profiling import multilevel_categoricals
 from tessera.sources import materialize, new_location
@@ -62,3 +63,15 @@ def rank_students_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.predict(enrolled, keep=["id", "__course"]).select("id", F.col("__course").alias("course"), "p_dropout")
     scored = materialize(spark, scored, new_location(spark, "risk_scores"))
     return materialize(spark, rank_within(scored, "course", "p_dropout", "id", "risk_rank"), new_location(spark, "students_at_risk"))
+
+
+def dropout_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three student traits in which dropout concentrates.
+
+    A combination is listed if at least one in a hundred students has it and
+    more of them leave than of any wider group that it belongs to.
+    """
+    traits = load_roles(spark, data_dir).categorical
+    rows = labelled_enrollments(spark, data_dir).select(*traits, (F.col("label") == "Dropout").alias("left"))
+    rows = materialize(spark, rows, new_location(spark, "student_traits"))
+    return risk_profiles(rows, traits, "left").withColumnsRenamed({"n_outcome": "n_dropouts", "rate": "dropout_rate"})
