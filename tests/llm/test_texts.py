@@ -279,6 +279,15 @@ def test_disguised_and_national_forms_are_added(spark):
     assert got[300] == "phone:5:19" and got[301] == "email:6:36" and got[302] == got[303] == ""
 
 
+def test_rare_forms_are_learned_from_among_many_examples(spark):
+    # Made up for the test: 12 examples of personal data among 200,000 spans that are none, and one span to judge.
+    sort = F.when(F.col("id") < 12, 1).when(F.col("id") == 12, -1).otherwise(0)
+    shape = F.array(F.lit(0.0), F.when(F.col("id") <= 12, 20.0).otherwise((F.col("id") % 9).cast("double")))
+    spans = spark.range(200_000).select(F.col("id").alias("row"), F.lit(0).alias("kind"), F.lit(3).alias("start"), F.lit(9).alias("end"),
+                                        sort.alias("example"), shape.alias("features"))
+    assert [tuple(row) for row in personal.judged(spans).collect()] == [(12, 0, 3, 9)]
+
+
 def test_scores_equal_plain_counts_and_prices_sum_to_one(spark, odd, nothing):
     held_out = F.col("doc_id") == 7
     got = sorted(lm.score(odd, held_out).collect(), key=lambda r: r.doc_id)
