@@ -288,6 +288,15 @@ def test_rare_forms_are_learned_from_among_many_examples(spark):
     assert [tuple(row) for row in personal.judged(spans).collect()] == [(12, 0, 3, 9)]
 
 
+def test_every_example_counts_for_the_threshold(spark):
+    # Made up for the test: one shape is personal data in 97 of 100 cases, too few for a precision of 0.99 whichever cases are looked at.
+    rows = [(i, 0, 3, 9, int(i % 100 >= 3), [20.0]) for i in range(400)] + [(i, 0, 3, 9, 0, [1.0]) for i in range(400, 800)] + [(800, 0, 3, 9, -1, [20.0])]
+    spans = spark.createDataFrame(rows, "row long, kind int, start int, end int, example int, features array<double>")
+    assert [row.row for row in personal.judged(spans, 0.96).collect()] == [800]
+    strict = personal.judged(spans, 0.98)
+    assert strict is None or strict.count() == 0
+
+
 def test_scores_equal_plain_counts_and_prices_sum_to_one(spark, odd, nothing):
     held_out = F.col("doc_id") == 7
     got = sorted(lm.score(odd, held_out).collect(), key=lambda r: r.doc_id)
