@@ -297,6 +297,17 @@ def test_every_example_counts_for_the_threshold(spark):
     assert strict is None or strict.count() == 0
 
 
+def test_spelling_weights_learn_from_every_word(spark):
+    rng = random.Random(12)
+    words = sorted({"".join(rng.choices("abcdefgh", k=rng.randint(2, 7))) for _ in range(3000)})
+    frame = spark.createDataFrame([(word,) for word in words], "word string")
+    model = lm.train(frame.repartitionByRange(3, "word").sortWithinPartitions("word"))
+    raw = [word.encode() for word in words]
+    slopes, outcomes = model.lessons(raw)
+    assert np.sum(model.climb(slopes) * slopes[..., -1]) / 2 < 0.1 * len(raw)  # what better weights could still gain, in nats
+    assert outcomes[0].sum() == 8 * sum(len(word) + 1 for word in raw)
+
+
 def test_scores_equal_plain_counts_and_prices_sum_to_one(spark, odd, nothing):
     held_out = F.col("doc_id") == 7
     got = sorted(lm.score(odd, held_out).collect(), key=lambda r: r.doc_id)
